@@ -36,7 +36,7 @@ def _lower_hex_escapes(line: Column) -> Column:
         fixed = F.regexp_replace(
             fixed,
             r"(?<!\\)((?:\\\\)*)\\u" + code,
-            "$1" + r"\\\\u" + code.lower(),
+            "$1" + r"\\u" + code.lower(),
         )
     # Only lines holding a \u00 sequence can need the fix; the rest skip the regexes.
     return F.when(F.instr(line, "\\u00") > 0, fixed).otherwise(line)
