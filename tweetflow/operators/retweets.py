@@ -153,20 +153,23 @@ def author_board(extended: DataFrame, by: str | None = None, tie_columns: list[s
     # One aggregation for both kinds: (t, NULL) rows say "t is present" and keep one copy
     # of it; (t, a) rows count the retweets of t crediting a (per group g).
     agg = tagged.groupBy("t", "a", "g").agg(F.sum("rt").alias("cnt"), F.min_by("tweet", "tie").alias("tweet"))
-    pairs = agg.where(F.col("a").isNotNull()).select("t", "a", "g", F.col("cnt").alias("tweet_retweets"))
-    present = agg.where(F.col("a").isNull()).select("t", "tweet")
-    totals = pairs.groupBy("g", "a").agg(F.sum("tweet_retweets").alias("user_retweets"))
-    best = (
-        pairs.join(present, "t", "inner")
-        .groupBy("g", "a")
-        .agg(
-            F.min_by(
-                F.struct("tweet", "tweet_retweets"),
-                F.struct((-F.col("tweet_retweets")).alias("neg"), F.col("t")),
-            ).alias("best")
-        )
+    # Hand the present copy of t to every (t, a) row of t.  A window group is one tweet
+    # id: its presence row plus one row per crediting author and group, never the
+    # retweets themselves, so even the most retweeted tweet makes a tiny group.  A window
+    # rather than a join keeps the plan a single branch, so the archive is parsed once.
+    linked = agg.select(
+        "a", "g", "t", "cnt", F.max("tweet").over(Window.partitionBy("t")).alias("present")
+    ).where(F.col("a").isNotNull())
+    # Per author: the total over all targets, and the best target among present ones
+    # (min_by skips rows whose ordering is NULL, that is absent targets).
+    best = linked.groupBy("g", "a").agg(
+        F.sum("cnt").alias("user_retweets"),
+        F.min_by(
+            F.struct(F.col("present").alias("tweet"), F.col("cnt").alias("tweet_retweets")),
+            F.when(F.col("present").isNotNull(), F.struct((-F.col("cnt")).alias("neg"), F.col("t"))),
+        ).alias("best"),
     )
-    board = best.join(totals, ["g", "a"], "inner").select(
+    board = best.where(F.col("best").isNotNull()).select(
         F.col("g").alias("group_value"),
         F.col("a").alias("author_id"),
         *[F.col("best.tweet")[c].alias(c) for c in EXTENDED_COLUMNS],
