@@ -16,7 +16,7 @@ from tweetflow.functions.export import bigram_report_line, export_json, leaderbo
 from tweetflow.operators import bigrams as bg
 from tweetflow.operators import filters, graph, ingest, langid, quality, sketches, tables
 from tweetflow.operators import retweets as rt
-from tweetflow.plans import jobs
+from tweetflow.plans import incremental, jobs
 from tweetflow.schema import BASIC_COLUMNS, BASIC_EXPORT_KEYS, BASIC_EXPORT_SCHEMA, EXTENDED_COLUMNS, EXTENDED_EXPORT_KEYS
 from tweetflow.session import work_dir
 from tweetflow.sources.archive import read_lines, read_table
@@ -205,6 +205,23 @@ def bigram_report_lines(spark: SparkSession, tables_dir: str, lang: str = "es",
     return ranked.select("rank", bigram_report_line(F.col("w1"), F.col("w2"), F.col("n")).alias("line"))
 
 
+def incremental_bigram_counts(spark: SparkSession, tables_dir: str, lang: str = "es", cut: str | None = None) -> DataFrame:
+    """Keep a stored bigram table current: count shards up to ``cut``, then merge the rest.
+
+    Without ``cut`` the middle shard name is used.  The second merge is run twice to show
+    that shards already merged are never counted again.
+    """
+    lines = read_lines(spark, tables_dir)
+    if cut is None:
+        names = sorted(r.shard for r in lines.select("shard").distinct().collect())
+        cut = names[(len(names) - 1) // 2] if names else ""
+    store = work_dir(spark, f"bigram-store-{lang}")
+    incremental.merge_new_shards(spark, lines.where(F.col("shard") <= cut), lang, store)
+    incremental.merge_new_shards(spark, lines, lang, store)
+    incremental.merge_new_shards(spark, lines, lang, store)
+    return incremental.read_counts(spark, store)
+
+
 def top_bigrams_clean(spark: SparkSession, tables_dir: str, lang: str = "es", k: int = 10) -> DataFrame:
     """Top bigrams with the clean token rule."""
     return bg.top_bigrams(_originals(spark, tables_dir, lang), k, mode="clean")
