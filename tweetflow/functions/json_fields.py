@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
-# Raw text that a non-string JSON value can produce: a number, true/false, an object
-# or an array.  A JSON string with such content is perfectly valid, so rows matching
-# this are settled by asking the variant parser for the value's JSON type.
-_MAYBE_NOT_STRING = r"^(-?[0-9]|true$|false$|[\[{])"
+# Raw text that a non-string JSON value can produce: a whole JSON number, true, false,
+# or an object or array.  A JSON string with such content is perfectly valid, so only
+# the rare rows matching this ask the variant parser for the value's JSON type.
+_MAYBE_NOT_STRING = r"(?s)^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|\{.*\}|\[.*\])$"
 
 
 def json_integer(raw: Column) -> Column:
-    """BIGINT from a raw leaf holding a JSON integer, bare or quoted; NULL otherwise."""
+    """BIGINT from a raw leaf holding a JSON integer, bare or quoted; NULL otherwise.
+
+    The text must be ``-?[0-9]+``; ``try_cast`` then rejects values beyond 64 bits.
+    """
     return F.when(raw.rlike(_INTEGER_TEXT), raw.try_cast("bigint"))
 
 

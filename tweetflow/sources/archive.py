@@ -57,10 +57,23 @@ def select_shards(lines: DataFrame, shards: str | Iterable[str] | None) -> DataF
     return lines.where(condition)
 
 
+def spread_small_scan(lines: DataFrame) -> DataFrame:
+    """Spread the lines over every core when the scan plans fewer tasks than cores.
+
+    Parsing is the costly step and runs where the scan runs.  A large archive has far
+    more file splits than cores, and this returns it untouched; a small table stored as
+    one or two row groups would otherwise be parsed by a single task.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def read_lines(spark: SparkSession, tables_dir: str, shards: str | Iterable[str] | None = None) -> DataFrame:
     """The raw archive ``(shard, line_no, value)``, optionally restricted to some shards."""
     lines = read_table(spark, tables_dir, "tweet_lines").select("shard", "line_no", "value")
-    return select_shards(lines, shards)
+    return spread_small_scan(select_shards(lines, shards))
 
 
 def read_text_archive(spark: SparkSession, paths: str | list[str]) -> DataFrame:
