@@ -27,7 +27,7 @@ def _trim_lower_join_lines(w: Column) -> Column:
 
 
 def normalize_token_compat(w: Column) -> Column:
-    """The original bigram job's token rule, quirks included.
+    """The bigram report's compatibility token rule, quirks included.
 
     A token starting with an edge symbol loses that one character; otherwise a token
     ending with one loses that one character; neither branch lower-cases.  Any other

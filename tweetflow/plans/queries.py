@@ -172,7 +172,7 @@ def tokenize_texts(spark: SparkSession, tables_dir: str, lang: str = "es") -> Da
 
 
 def normalize_tokens_compat(spark: SparkSession, tables_dir: str, lang: str = "es") -> DataFrame:
-    """Tokens normalised by the original bigram job's rule."""
+    """Tokens normalised by the compatibility rule of the bigram report."""
     tweets = _originals(spark, tables_dir, lang)
     return tweets.select("tweet_id", bg.normalized_tokens(tweets, "compat").alias("tokens"))
 
