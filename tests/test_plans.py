@@ -57,3 +57,28 @@ def test_hour_start_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert first == 1_905_357_700_123 // 3_600_000 * 3600
+
+
+# Queries that write files first run their job when called; the rest are plain plans.
+WRITES_OR_TRAINS = {
+    "ingest_basic_table", "ingest_extended_table", "quarantine_rejected_lines", "language_filter_export",
+    "export_languages_partitioned", "export_tweets_json", "top_bigrams_report", "bigram_report_lines",
+    "most_retweeted_report", "leaderboard_report_lines", "merge_into_archive", "retweet_network_components",
+    "language_id_model", "incremental_bigram_counts",
+}
+READ_ONLY = sorted(
+    name
+    for name in dir(queries)
+    if not name.startswith("_")
+    and callable(getattr(queries, name))
+    and getattr(queries, name).__module__ == queries.__name__
+    and name not in WRITES_OR_TRAINS
+)
+
+
+def test_every_read_only_query_parses_at_most_once(spark):
+    for name in READ_ONLY:
+        df = getattr(queries, name)(spark, tables("sf0.001"))
+        assert _optimized(df).count("from_json(") <= 1, name
+        plan = _plan(df)
+        assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan, name

@@ -76,20 +76,20 @@ def top_bigrams(originals: DataFrame, k: int = 10, mode: str = "compat") -> Data
 def bigram_totals(originals: DataFrame, group: str = "language") -> DataFrame:
     """Per group: originals, pair occurrences and distinct pairs.
 
-    Groups whose originals have no pair still appear, with zeros.  Each aggregate is
-    computed by two combinable ``groupBy`` steps (pairs, then groups), never by
-    collecting a group's pairs in one place.
+    Groups whose originals have no pair still appear, with zeros.  Each tweet yields one
+    marker row (w1 NULL) carrying its pair count, plus one row per pair; one aggregation
+    by (group, w1, w2) and one by group then give all three numbers from a single read.
     """
-    tweets_per_group = originals.groupBy(group).agg(F.count(F.lit(1)).alias("originals"))
-    pair_counts = count_bigrams(expand_bigrams(originals, keep=[group], with_pos=False), by=[group])
-    per_group = pair_counts.groupBy(group).agg(
-        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_bigrams")
-    )
-    return tweets_per_group.join(per_group, group, "left").select(
-        group,
-        "originals",
-        F.coalesce(F.col("occurrences"), F.lit(0)).cast("bigint").alias("occurrences"),
-        F.coalesce(F.col("distinct_bigrams"), F.lit(0)).cast("bigint").alias("distinct_bigrams"),
+    pairs = bigram_pairs(normalized_tokens(originals))
+    marker = F.struct(F.lit(None).cast("string").alias("w1"), F.lit(None).cast("string").alias("w2"), F.size(pairs).cast("bigint").alias("k"))
+    as_rows = F.transform(pairs, lambda p: F.struct(p["w1"].alias("w1"), p["w2"].alias("w2"), F.lit(1).cast("bigint").alias("k")))
+    tagged = originals.select(group, F.inline(F.concat(F.array(marker), as_rows)))
+    per_pair = tagged.groupBy(group, "w1", "w2").agg(F.count(F.lit(1)).alias("rows"), F.sum("k").alias("k"))
+    is_marker = F.col("w1").isNull()
+    return per_pair.groupBy(group).agg(
+        F.sum(F.when(is_marker, F.col("rows")).otherwise(0)).cast("bigint").alias("originals"),
+        F.sum(F.when(is_marker, F.col("k")).otherwise(0)).cast("bigint").alias("occurrences"),
+        F.count(F.when(~is_marker, F.lit(1))).cast("bigint").alias("distinct_bigrams"),
     )
 
 

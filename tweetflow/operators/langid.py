@@ -65,7 +65,8 @@ def labelled_originals(extended: DataFrame, lang_codes: DataFrame) -> DataFrame:
 def train_and_predict(extended: DataFrame, lang_codes: DataFrame, model_path: str) -> DataFrame:
     """Train on the non-held-out labelled originals, save the model to ``model_path``,
     and return (tweet_id, language, predicted) for every held-out row."""
-    rows = labelled_originals(extended, lang_codes)
+    # Training and prediction both read the labelled rows; parse them once.
+    rows = labelled_originals(extended, lang_codes).checkpoint()
     model = build_pipeline().fit(rows.where(~F.col("held_out")))
     model.write().save(model_path)
     return predict(PipelineModel.load(model_path), rows.where(F.col("held_out")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetflow.operators.bigrams import hour_start
@@ -26,30 +26,33 @@ def quality_by_shard(parsed: DataFrame) -> DataFrame:
 
     ``repeated`` counts lines whose value equals that of an earlier line (smaller shard,
     then line_no) anywhere in the archive.  Each distinct value has exactly one first
-    line, so repeated = lines - first occurrences in the shard; the first occurrences
-    come from one combinable ``min`` per distinct value, with no join back to the lines.
+    line, so repeated = lines - first occurrences in the shard.  One read: counts are
+    first combined per (value digest, shard); a window over each digest, holding at most
+    one row per shard, marks the shard of the first occurrence; a last aggregation sums
+    per shard.
     """
-    counts = parsed.groupBy("shard").agg(
+    per_value = parsed.groupBy(line_digest().alias("digest"), "shard").agg(
         F.count(F.lit(1)).alias("lines"),
         _count_if(F.col("valid_basic")).alias("valid_basic"),
         _count_if(F.col("valid_extended")).alias("valid_extended"),
         _count_if(F.col("valid_extended") & F.col("has_retweet_key")).alias("retweets"),
         _count_if(~F.col("is_object")).alias("not_object"),
+        F.min("line_no").alias("first_line"),
     )
-    firsts = (
-        parsed.groupBy(line_digest().alias("digest"))
-        .agg(F.min(F.struct("shard", "line_no")).alias("first"))
-        .groupBy(F.col("first.shard").alias("shard"))
-        .agg(F.count(F.lit(1)).alias("first_lines"))
+    first_here = F.min(F.struct("shard", "first_line")).over(Window.partitionBy("digest"))["shard"] == F.col("shard")
+    marked = per_value.select("*", F.when(first_here, 1).otherwise(0).alias("first_lines"))
+    totals = marked.groupBy("shard").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ["lines", "valid_basic", "valid_extended", "retweets", "not_object"]],
+        F.sum("first_lines").alias("first_lines"),
     )
-    return counts.join(firsts, "shard", "left").select(
+    return totals.select(
         "shard",
         "lines",
         "valid_basic",
         "valid_extended",
         "retweets",
         "not_object",
-        (F.col("lines") - F.coalesce(F.col("first_lines"), F.lit(0))).cast("bigint").alias("repeated"),
+        (F.col("lines") - F.col("first_lines")).cast("bigint").alias("repeated"),
     )
 
 

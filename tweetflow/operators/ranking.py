@@ -20,9 +20,12 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     The sort range-partitions the rows; inside each sorted partition
     ``monotonically_increasing_id`` holds (partition index, position).  Row counts per
     partition give each partition's offset; that table has one row per partition, a
-    size fixed by the plan rather than by the data, so it is broadcast.
+    size fixed by the plan rather than by the data, so it is broadcast.  The input is
+    checkpointed first (it needs ``spark.checkpoint.dir``).
     """
-    ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # The sorted rows are used twice (sizes and numbering); materialise the input once in
+    # the shared checkpoint folder so the work behind it runs once.
+    ids = df.checkpoint().orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ids = ids.withColumn("_part", F.shiftright(F.col("_mid"), _POSITION_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     )

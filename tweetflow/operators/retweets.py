@@ -220,7 +220,23 @@ def top_authors_by_total(per_user: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "retweeted_user_id", "user_retweets")
 
 
-def absent_retweeted_tweets(per_tweet: DataFrame, tweets: DataFrame) -> DataFrame:
-    """Counted targets whose tweet id matches no tweet of the archive (an anti-join)."""
-    present = tweets.select(F.col("tweet_id").alias("retweeted_tweet_id"))
-    return per_tweet.join(present, "retweeted_tweet_id", "left_anti")
+def absent_retweeted_tweets(extended: DataFrame) -> DataFrame:
+    """Counted (tweet, author) targets whose tweet id matches no tweet of the archive.
+
+    Read once: each line yields a presence row for its own id and, for a retweet, a row
+    for its target; after one aggregation a window over each tweet id (one presence row
+    plus one row per crediting author) tells whether the target is present.
+    """
+    presence = F.struct(F.col("tweet_id").alias("t"), F.lit(None).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("rt"))
+    retweet = F.struct(
+        F.col("retweeted_tweet_id").alias("t"), F.col("retweeted_user_id").alias("a"), F.lit(1).cast("bigint").alias("rt")
+    )
+    tagged = extended.select(
+        F.inline(F.when(F.col("is_retweet"), F.array(presence, retweet)).otherwise(F.array(presence)))
+    )
+    counts = tagged.groupBy("t", "a").agg(F.sum("rt").alias("tweet_retweets"))
+    present = F.max(F.col("a").isNull()).over(Window.partitionBy("t"))
+    linked = counts.select("t", "a", "tweet_retweets", present.alias("present"))
+    return linked.where(F.col("a").isNotNull() & ~F.col("present")).select(
+        F.col("t").alias("retweeted_tweet_id"), F.col("a").alias("retweeted_user_id"), "tweet_retweets"
+    )

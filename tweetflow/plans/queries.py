@@ -266,7 +266,9 @@ def retweets_per_tweet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _per_tweet_with_totals(extended: DataFrame) -> DataFrame:
-    per_tweet = rt.retweets_per_tweet(extended)
+    # The per-tweet counts feed both sides of the join; they are a small aggregate, so
+    # they are checkpointed once to the shared folder instead of being computed twice.
+    per_tweet = rt.retweets_per_tweet(extended).checkpoint()
     per_user = per_tweet.groupBy("retweeted_user_id").agg(F.sum("tweet_retweets").cast("bigint").alias("user_retweets"))
     return rt.with_user_totals(per_tweet, per_user)
 
@@ -277,8 +279,12 @@ def with_user_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_retweeted_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counted targets joined to the present tweet rows with that id."""
-    extended = _extended(spark, tables_dir)
+    """Counted targets joined to the present tweet rows with that id.
+
+    Every present copy of a tweet is kept, so the typed tweets are needed twice (for the
+    counts and for the join); they are parsed once and checkpointed.
+    """
+    extended = _extended(spark, tables_dir).checkpoint()
     return rt.resolve_tweets(_per_tweet_with_totals(extended), extended)
 
 
@@ -317,8 +323,7 @@ def most_retweeted_authors_total(spark: SparkSession, tables_dir: str, k: int =
 
 def absent_retweeted_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retweeted tweets never present in the archive, with their retweet counts."""
-    extended = _extended(spark, tables_dir)
-    return rt.absent_retweeted_tweets(rt.retweets_per_tweet(extended), extended)
+    return rt.absent_retweeted_tweets(_extended(spark, tables_dir))
 
 
 def most_retweeted_per_language(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -413,7 +418,8 @@ def approx_most_retweeted_authors(spark: SparkSession, tables_dir: str, k: int =
 
 def retweet_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected communities of users linked by retweets."""
-    return graph.retweet_components(_extended(spark, tables_dir))
+    links = _extended(spark, tables_dir).select("user_id", "is_retweet", "retweeted_user_id").checkpoint()
+    return graph.retweet_components(links)
 
 
 def language_id_model(spark: SparkSession, tables_dir: str) -> DataFrame:
