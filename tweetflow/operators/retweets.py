@@ -150,15 +150,18 @@ def author_board(extended: DataFrame, by: str | None = None, tie_columns: list[s
     tagged = extended.select(
         F.inline(F.when(F.col("is_retweet"), F.array(presence, retweet)).otherwise(F.array(presence)))
     )
-    # One aggregation for both kinds: (t, NULL) rows say "t is present" and keep one copy
-    # of it; (t, a) rows count the retweets of t crediting a (per group g).
-    agg = tagged.groupBy("t", "a", "g").agg(F.sum("rt").alias("cnt"), F.min_by("tweet", "tie").alias("tweet"))
-    # Hand the present copy of t to every (t, a) row of t.  A window group is one tweet
-    # id: its presence row plus one row per crediting author and group, never the
-    # retweets themselves, so even the most retweeted tweet makes a tiny group.  A window
-    # rather than a join keeps the plan a single branch, so the archive is parsed once.
+    # One aggregation for both kinds.  Retweet rows combine per (t, a, g); a presence row
+    # keeps its tie key and tweet in the grouping key, so each delivered copy of t stays
+    # one row and the aggregation buffer is a plain count (hash aggregation, combined
+    # inside each task before the shuffle).
+    agg = tagged.groupBy("t", "a", "g", "tie", "tweet").agg(F.sum("rt").alias("cnt"))
+    # Hand one present copy of t (the smallest tie key) to every (t, a) row of t.  A
+    # window group is one tweet id: its delivered copies plus one row per crediting
+    # author and group, never the retweets themselves, so even the most retweeted tweet
+    # makes a tiny group.  A window rather than a join keeps the plan a single branch,
+    # so the archive is parsed once.
     linked = agg.select(
-        "a", "g", "t", "cnt", F.max("tweet").over(Window.partitionBy("t")).alias("present")
+        "a", "g", "t", "cnt", F.min_by("tweet", "tie").over(Window.partitionBy("t")).alias("present")
     ).where(F.col("a").isNotNull())
     # Per author: the total over all targets, and the best target among present ones
     # (min_by skips rows whose ordering is NULL, that is absent targets).
