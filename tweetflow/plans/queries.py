@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tweetflow.functions.export import bigram_report_line, export_json, leaderboard_report_line
 from tweetflow.operators import bigrams as bg
-from tweetflow.operators import filters, graph, ingest, langid, quality, sketches, tables
+from tweetflow.operators import filters, graph, hashtags, ingest, langid, quality, sketches, tables
 from tweetflow.operators import retweets as rt
 from tweetflow.plans import incremental, jobs
 from tweetflow.schema import BASIC_COLUMNS, BASIC_EXPORT_KEYS, BASIC_EXPORT_SCHEMA, EXTENDED_COLUMNS, EXTENDED_EXPORT_KEYS
@@ -252,6 +252,11 @@ def top_bigrams_per_hour(spark: SparkSession, tables_dir: str, lang: str = "es",
     return bg.rank_bigrams_per_group(bg.count_bigrams(pairs, by=["hour_start"]), ["hour_start"], k)
 
 
+def top_hashtags_per_language(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k most used hashtags in each language's original tweets."""
+    return hashtags.top_hashtags(_originals(spark, tables_dir, None), "language", k)
+
+
 # --------------------------------------------------------------------------- retweets
 
 
