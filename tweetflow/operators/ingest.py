@@ -73,12 +73,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     retweet_ok = ~F.col("has_retweet_key") | (
         F.col("retweeted_tweet_id").isNotNull() & F.col("retweeted_user_id").isNotNull()
     )
-    return typed.select(
+    flagged_rows = typed.select(
         "*",
         retweet_ok.alias("retweet_ok"),
         (F.col("is_object") & basic_ok).alias("valid_basic"),
         (F.col("is_object") & basic_ok & F.col("followers_count").isNotNull() & retweet_ok).alias("valid_extended"),
     )
+    # A second one-row inline keeps the typed fields computed once: without it, a later
+    # filter on the flags would be pushed below this projection and every check would
+    # run twice, once in the filter and once in the projection.
+    return flagged_rows.select(F.inline(F.array(F.struct(*[F.col(c) for c in flagged_rows.columns]))))
 
 
 def _all_present(columns: list[str]) -> Column:
