@@ -14,7 +14,6 @@ from tweetflow.functions.export import export_json
 from tweetflow.operators import ingest
 from tweetflow.plans import jobs
 from tweetflow.schema import BASIC_EXPORT_KEYS, EXTENDED_EXPORT_KEYS
-from tweetflow.sources import sinks
 from tweetflow.sources.archive import read_lines
 
 # A made-up tweet whose text needs every kind of escape.
