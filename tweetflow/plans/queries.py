@@ -393,7 +393,7 @@ def language_counts_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_users_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct authors per language (HyperLogLog++)."""
     return sketches.approx_distinct_per_group(
-        _extended(spark, tables_dir), "language", F.col("user_id"), rsd=0.01, name="authors_estimate"
+        _extended(spark, tables_dir), "language", F.col("user_id"), rsd=0.005, name="authors_estimate"
     )
 
 
@@ -401,7 +401,7 @@ def approx_distinct_bigrams_per_language(spark: SparkSession, tables_dir: str) -
     """Estimated distinct bigrams per language of the originals (HyperLogLog++)."""
     pairs = bg.expand_bigrams(_originals(spark, tables_dir, None), keep=["language"], with_pos=False)
     return sketches.approx_distinct_per_group(
-        pairs, "language", F.struct("w1", "w2"), rsd=0.01, name="distinct_estimate"
+        pairs, "language", F.struct("w1", "w2"), rsd=0.005, name="distinct_estimate"
     )
 
 
