@@ -213,8 +213,9 @@ def incremental_bigram_counts(spark: SparkSession, tables_dir: str, lang: str =
     """
     lines = read_lines(spark, tables_dir)
     if cut is None:
-        names = sorted(r.shard for r in lines.select("shard").distinct().collect())
-        cut = names[(len(names) - 1) // 2] if names else ""
+        shards = lines.select("shard").distinct()
+        first_half = shards.orderBy("shard").limit(max((shards.count() + 1) // 2, 1))
+        cut = first_half.agg(F.max("shard")).first()[0] or ""
     store = work_dir(spark, f"bigram-store-{lang}")
     incremental.merge_new_shards(spark, lines.where(F.col("shard") <= cut), lang, store)
     incremental.merge_new_shards(spark, lines, lang, store)
