@@ -32,6 +32,8 @@ CASES = [
     ('{"limit":{"track":5}}', False, None),
     ('{"id":1,"text":"ho', False, None),
     ('{"id":1,"text":"hola","user":{"id":2,"name":"n","followers_count":3},"lang":"es","timestamp_ms":"4","user2":{"a', False, None),
+    ("{'id':1,'text':'hola','user':{'id':2,'name':'n','followers_count':3},'lang':'es','timestamp_ms':'4'}", False, None),
+    ('{"id":1,"text":NaN,"user":{"id":2,"name":"n","followers_count":3},"lang":"es","timestamp_ms":"4"}', False, None),
     ("[1,2]", False, None),
     (" ", False, None),
     ("", False, None),

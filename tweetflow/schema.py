@@ -48,7 +48,14 @@ READ_SCHEMA = T.StructType(
     ]
 )
 
-READ_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# Strict JSON: no single-quoted strings, no NaN or Infinity; anything else sets the
+# corrupt-record field.
+READ_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 BASIC_COLUMNS = ["tweet_id", "text", "user_id", "user_name", "language", "timestamp_ms"]
 
