@@ -25,7 +25,7 @@ from tweetflow.session import checkpoint_dir
 def _large_star(edges: DataFrame) -> DataFrame:
     # For each node u, link every larger neighbour v to the smallest of u and its neighbours.
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     linked = both.where(F.col("v") > F.col("u")).join(smallest, "u")
     return linked.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
