@@ -20,6 +20,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from tweetflow.plans import jobs
+from tweetflow.session import build_session, path_size, size_shuffles
 from tweetflow.sources import sinks
 from tweetflow.sources.archive import read_lines, read_text_archive
 
@@ -28,6 +29,16 @@ def _lines(spark: SparkSession, source: str, table: bool) -> DataFrame:
     return read_lines(spark, source) if table else read_text_archive(spark, source)
 
 
+def _existing_roots(source: str) -> list[str]:
+    # Size estimate only: globs are sized by the folder they start in.
+    roots = []
+    for item in source.split(","):
+        item = item.strip()
+        cut = min((item.find(c) for c in "*?[{" if c in item), default=-1)
+        roots.append(item if cut < 0 else item[: item.rfind("/", 0, cut) + 1] or ".")
+    return roots
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tweetflow", description="Spark jobs for tweet-stream archives.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -59,10 +70,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> fl
     """Run one job; returns its wall-clock seconds (also printed)."""
     args = build_parser().parse_args(argv)
     if spark is None:
-        from tweetflow.session import build_session
-
         spark = build_session(app_name=f"tweetflow {args.command}")
     start = time.perf_counter()
+    source = args.input if not args.table else f"{args.input}/tweet_lines.parquet"
+    size_shuffles(spark, sum(path_size(spark, p) for p in _existing_roots(source)))
     lines = _lines(spark, args.input, args.table)
     if args.command == "language-filter":
         jobs.language_filter_job(lines, args.lang, args.output, single_file=not args.parallel)

@@ -21,10 +21,20 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Running aggregates (bigram counts, per-author counts) keep large state; RocksDB
+    # keeps it off the JVM heap, and changelog checkpoints upload only what changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Bytes of input per shuffle partition aimed at before adaptive coalescing.
+TARGET_PARTITION_BYTES = 128 << 20
+
 
 def build_session(master: str | None = None, app_name: str = "tweetflow", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings.
@@ -39,6 +49,28 @@ def build_session(master: str | None = None, app_name: str = "tweetflow", conf:
     return builder.getOrCreate()
 
 
+def path_size(spark: SparkSession, path: str) -> int:
+    """Total bytes stored under ``path`` (file or folder), from the file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> int:
+    """Set the shuffle partition count from the input size and return it.
+
+    Shuffles start with about one partition per ``TARGET_PARTITION_BYTES`` of input
+    (never fewer than the cores), so no partition of a large job outgrows executor
+    memory; adaptive execution then merges the partitions that turn out small.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+    return partitions
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, created locally only when the session names none."""
     sc = spark.sparkContext
