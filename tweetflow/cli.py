@@ -26,7 +26,8 @@ from tweetflow.sources.archive import read_lines, read_text_archive
 
 
 def _lines(spark: SparkSession, source: str, table: bool) -> DataFrame:
-    return read_lines(spark, source) if table else read_text_archive(spark, source)
+    # None of the three jobs needs line numbers, so raw files are read in one pass.
+    return read_lines(spark, source) if table else read_text_archive(spark, source, line_numbers=False)
 
 
 def _existing_roots(source: str) -> list[str]:

@@ -15,6 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tweetflow.session import checkpoint_dir
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a stored table inside a folder of tables."""
@@ -76,20 +78,45 @@ def read_lines(spark: SparkSession, tables_dir: str, shards: str | Iterable[str]
     return spread_small_scan(select_shards(lines, shards))
 
 
-def read_text_archive(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+# Split tables up to this many rows (one row per file split) are broadcast to the scan.
+BROADCAST_SPLIT_ROWS = 200_000
+
+
+def read_text_archive(spark: SparkSession, paths: str | list[str], line_numbers: bool = True) -> DataFrame:
     """Raw newline-delimited files (plain or compressed) as ``(shard, line_no, value)``.
 
     ``paths`` is a path, glob, folder, a comma-separated list or a list of these.  The
-    shard is the file path.  Line numbers follow the byte offset of each split and the
-    order of lines inside it, which is the order of lines in the file.
+    shard is the file path.  With ``line_numbers`` each line gets its 1-based position in
+    its file; otherwise ``line_no`` is NULL and the files are read in a single pass.
+
+    Numbering shuffles no line.  A first scan counts the lines of every file split; the
+    running total of those counts over the splits of a file, in byte order, gives each
+    split's first line number; a second scan adds the line's position inside its split.
+    The split table has one row per split; it is broadcast when that count is small and
+    joined by a regular shuffle of the (much smaller) table otherwise.
     """
     if isinstance(paths, str):
         paths = [p.strip() for p in paths.split(",") if p.strip()]
     raw = spark.read.text(paths).select(
-        F.col("value"),
         F.col("_metadata.file_path").alias("shard"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("seq"),
+        "value",
+    )
+    if not line_numbers:
+        return raw.select("shard", F.lit(None).cast("bigint").alias("line_no"), "value")
+    # Within a task rows keep their order, so the lines of one split have consecutive
+    # ``seq`` values; both scans plan the same splits and give the same values.
+    checkpoint_dir(spark)
+    splits = raw.groupBy("shard", "block_start").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("seq").alias("first_seq")
     )
-    order = Window.partitionBy("shard").orderBy("block_start", "seq")
-    return raw.select("shard", F.row_number().over(order).cast("bigint").alias("line_no"), "value")
+    before = Window.partitionBy("shard").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "shard", "block_start", "first_seq", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("offset")
+    ).checkpoint()
+    if offsets.count() <= BROADCAST_SPLIT_ROWS:
+        offsets = F.broadcast(offsets)
+    numbered = raw.join(offsets, ["shard", "block_start"])
+    line_no = (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("bigint")
+    return numbered.select("shard", line_no.alias("line_no"), "value")
