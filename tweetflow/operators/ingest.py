@@ -36,14 +36,18 @@ FLATTENED_COLUMNS = [
 ]
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, rules: str = "extended") -> DataFrame:
     """Every line with its typed fields and validity flags; no line is dropped.
 
     Keeps all input columns and adds: tweet_id, text, user_id, user_name,
     followers_count, language, timestamp_ms, has_retweet_key, retweeted_tweet_id,
     retweeted_user_id (NULL wherever the value is absent or of the wrong kind), and the
-    flags is_object, retweet_ok, valid_basic, valid_extended.
+    flags is_object, retweet_ok, valid_basic, valid_extended.  With ``rules="basic"``
+    only the six basic fields, is_object and valid_basic are computed, which spares the
+    checks the basic rules do not need.
     """
+    if rules not in ("basic", "extended"):
+        raise ValueError(f"unknown rule set {rules!r}; use 'basic' or 'extended'")
     value = F.col("value")
     parsed = lines.select("*", F.explode(F.array(F.from_json(value, READ_SCHEMA, READ_OPTIONS))).alias("_j"))
     j = F.col("_j")
@@ -55,30 +59,33 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         # A cut-off line can still yield the fields read before the cut; drop them.
         return F.when(obj, expr)
 
-    typed = flagged.select(
-        *[F.col(c) for c in lines.columns],
+    fields = [
         field(json_integer(j["id"])).alias("tweet_id"),
         field(json_string(j["text"], value, "$.text")).alias("text"),
         field(json_integer(j["user"]["id"])).alias("user_id"),
         field(json_string(j["user"]["name"], value, "$.user.name")).alias("user_name"),
-        field(json_integer(j["user"]["followers_count"])).alias("followers_count"),
         field(json_string(j["lang"], value, "$.lang")).alias("language"),
         field(json_integer(j["timestamp_ms"])).alias("timestamp_ms"),
-        (obj & has_top_level_key(value, "retweeted_status", rs)).alias("has_retweet_key"),
-        field(F.when(rs.isNotNull(), json_integer(rs["id"]))).alias("retweeted_tweet_id"),
-        field(F.when(rs.isNotNull(), json_integer(rs["user"]["id"]))).alias("retweeted_user_id"),
-        obj,
-    )
+    ]
+    if rules == "extended":
+        fields += [
+            field(json_integer(j["user"]["followers_count"])).alias("followers_count"),
+            (obj & has_top_level_key(value, "retweeted_status", rs)).alias("has_retweet_key"),
+            field(F.when(rs.isNotNull(), json_integer(rs["id"]))).alias("retweeted_tweet_id"),
+            field(F.when(rs.isNotNull(), json_integer(rs["user"]["id"]))).alias("retweeted_user_id"),
+        ]
+    typed = flagged.select(*[F.col(c) for c in lines.columns], *fields, obj)
     basic_ok = _all_present(BASIC_COLUMNS)
-    retweet_ok = ~F.col("has_retweet_key") | (
-        F.col("retweeted_tweet_id").isNotNull() & F.col("retweeted_user_id").isNotNull()
-    )
-    flagged_rows = typed.select(
-        "*",
-        retweet_ok.alias("retweet_ok"),
-        (F.col("is_object") & basic_ok).alias("valid_basic"),
-        (F.col("is_object") & basic_ok & F.col("followers_count").isNotNull() & retweet_ok).alias("valid_extended"),
-    )
+    flags = [(F.col("is_object") & basic_ok).alias("valid_basic")]
+    if rules == "extended":
+        retweet_ok = ~F.col("has_retweet_key") | (
+            F.col("retweeted_tweet_id").isNotNull() & F.col("retweeted_user_id").isNotNull()
+        )
+        flags += [
+            retweet_ok.alias("retweet_ok"),
+            (F.col("is_object") & basic_ok & F.col("followers_count").isNotNull() & retweet_ok).alias("valid_extended"),
+        ]
+    flagged_rows = typed.select("*", *flags)
     # A second one-row inline keeps the typed fields computed once: without it, a later
     # filter on the flags would be pushed below this projection and every check would
     # run twice, once in the filter and once in the projection.
@@ -145,7 +152,7 @@ def extended_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 def basic_tweets(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The six-column basic tweet table; invalid lines are dropped, repeats kept."""
-    return basic_rows(parse_lines(lines), keep)
+    return basic_rows(parse_lines(lines, rules="basic"), keep)
 
 
 def extended_tweets(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from tweetflow.sources import sinks
 
 def language_filter(lines: DataFrame, lang: str) -> DataFrame:
     """Basic tweets whose language tag is exactly ``lang``, retweets included."""
-    return in_language(basic_rows(parse_lines(lines)), lang)
+    return in_language(basic_rows(parse_lines(lines, rules="basic")), lang)
 
 
 def language_filter_job(lines: DataFrame, lang: str, output_path: str, single_file: bool = True) -> None:
@@ -35,7 +35,7 @@ def export_languages_job(lines: DataFrame, lang_codes: DataFrame, output_path: s
     tweets are never shuffled, and every task writes its rows straight to the folders.
     """
     codes = lang_codes.where(F.col("exported")).select(F.col("code").alias("language")).distinct()
-    tweets = basic_rows(parse_lines(lines)).join(F.broadcast(codes), "language", "left_semi")
+    tweets = basic_rows(parse_lines(lines, rules="basic")).join(F.broadcast(codes), "language", "left_semi")
     sinks.write_partitioned_json_lines(tweets, output_path, "language", BASIC_EXPORT_KEYS)
 
 
@@ -71,7 +71,7 @@ def most_retweeted_job(lines: DataFrame, output_path: str, k: int = 10) -> DataF
 
 def ingest_basic_job(lines: DataFrame, output_path: str) -> None:
     """Write the typed basic tweet table, with each row's source shard and line."""
-    table = basic_rows(parse_lines(lines), keep=["shard", "line_no"])
+    table = basic_rows(parse_lines(lines, rules="basic"), keep=["shard", "line_no"])
     sinks.write_table(table, output_path)
 
 

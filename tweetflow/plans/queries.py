@@ -33,7 +33,7 @@ def _extended(spark: SparkSession, tables_dir: str, keep: list[str] | None = Non
 
 
 def _basic(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
-    return ingest.basic_rows(_parsed(spark, tables_dir), keep)
+    return ingest.basic_rows(ingest.parse_lines(read_lines(spark, tables_dir), rules="basic"), keep)
 
 
 def _originals(spark: SparkSession, tables_dir: str, lang: str | None, keep: list[str] | None = None) -> DataFrame:

@@ -49,7 +49,7 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 
 def language_filter_stream(lines: DataFrame, lang: str, output_dir: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Append the export JSON lines of valid tweets in ``lang`` to ``output_dir``."""
-    tweets = in_language(ingest.basic_rows(ingest.parse_lines(lines)), lang)
+    tweets = in_language(ingest.basic_rows(ingest.parse_lines(lines, rules="basic")), lang)
     out = tweets.select(export_json(BASIC_EXPORT_KEYS).alias("value"))
     writer = out.writeStream.format("text").option("path", output_dir).option("checkpointLocation", checkpoint)
     return _start(writer.outputMode("append"), trigger)
@@ -93,7 +93,7 @@ def read_latest(spark: SparkSession, output_dir: str, keys: list[str], value_col
 
 def language_counts_stream(lines: DataFrame, output_dir: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Running number of valid tweets per exact language value."""
-    counts = ingest.basic_rows(ingest.parse_lines(lines)).groupBy("language").agg(F.count(F.lit(1)).alias("tweets"))
+    counts = ingest.basic_rows(ingest.parse_lines(lines, rules="basic")).groupBy("language").agg(F.count(F.lit(1)).alias("tweets"))
     return _aggregate_stream(counts, output_dir, checkpoint, trigger)
 
 
