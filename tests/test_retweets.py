@@ -82,6 +82,5 @@ def test_counts_sum_to_retweets(spark):
 
 def test_leaderboard_per_group_keeps_presence_global(spark):
     lines = lines_frame(spark, _archive_lines())
-    extended = ingest.extended_tweets(lines, keep=["shard", "line_no"])
-    board = rt.leaderboard(extended, k=10, by="language", tie_columns=["shard", "line_no"]).collect()
+    board = rt.leaderboard(ingest.extended_tweets(lines), k=10, by="language").collect()
     assert [(r.language, r.author_id, r.tweet_id) for r in board] == [("en", a, t) for a, t, _, _ in EXPECTED]

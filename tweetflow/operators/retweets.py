@@ -117,27 +117,24 @@ def rank_authors(best: DataFrame, k: int | None = 10, by: list[str] | None = Non
     return ranked
 
 
-def author_board(extended: DataFrame, by: str | None = None, tie_columns: list[str] | None = None) -> DataFrame:
+def author_board(extended: DataFrame, by: str | None = None) -> DataFrame:
     """Every credited author with a present retweeted tweet: that author's best present
     tweet (all extended columns of one row of it), tweet_retweets and user_retweets.
 
     Reads ``extended`` once; see :func:`leaderboard` for the arguments.  With ``by``
     the group of each row is in ``group_value``.
     """
-    tie_columns = tie_columns or []
     group_type = extended.schema[by].dataType.simpleString() if by else "string"
     # Without ``by`` every retweet falls in one group, named by a constant (a NULL would
     # not match itself in the joins on the group below).
     group_of_retweet = F.col(by) if by else F.lit("")
     tweet_struct = F.struct(*[F.col(c) for c in EXTENDED_COLUMNS])
-    tie = F.struct(*[F.col(c) for c in tie_columns]) if tie_columns else F.lit(0)
     presence = F.struct(
         F.col("tweet_id").alias("t"),
         F.lit(None).cast("bigint").alias("a"),
         F.lit(None).cast(group_type).alias("g"),
         F.lit(0).cast("bigint").alias("rt"),
         tweet_struct.alias("tweet"),
-        tie.alias("tie"),
     )
     retweet = F.struct(
         F.col("retweeted_tweet_id").alias("t"),
@@ -145,23 +142,22 @@ def author_board(extended: DataFrame, by: str | None = None, tie_columns: list[s
         group_of_retweet.cast(group_type).alias("g"),
         F.lit(1).cast("bigint").alias("rt"),
         F.lit(None).cast(_struct_type(extended, EXTENDED_COLUMNS)).alias("tweet"),
-        F.lit(None).cast(_struct_type(extended, tie_columns) if tie_columns else "int").alias("tie"),
     )
     tagged = extended.select(
         F.inline(F.when(F.col("is_retweet"), F.array(presence, retweet)).otherwise(F.array(presence)))
     )
-    # One aggregation for both kinds.  Retweet rows combine per (t, a, g); a presence row
-    # keeps its tie key and tweet in the grouping key, so each delivered copy of t stays
-    # one row and the aggregation buffer is a plain count (hash aggregation, combined
-    # inside each task before the shuffle).
-    agg = tagged.groupBy("t", "a", "g", "tie", "tweet").agg(F.sum("rt").alias("cnt"))
-    # Hand one present copy of t (the smallest tie key) to every (t, a) row of t.  A
-    # window group is one tweet id: its delivered copies plus one row per crediting
-    # author and group, never the retweets themselves, so even the most retweeted tweet
-    # makes a tiny group.  A window rather than a join keeps the plan a single branch,
-    # so the archive is parsed once.
+    # One aggregation for both kinds.  Retweet rows combine per (t, a, g); presence rows
+    # carry the tweet in the grouping key, so identical copies of a tweet, however many
+    # times it was delivered, combine inside each task too.  The aggregation buffer is a
+    # plain count, so this is a hash aggregation.
+    agg = tagged.groupBy("t", "a", "g", "tweet").agg(F.sum("rt").alias("cnt"))
+    # Hand one present copy of t (the smallest, should copies differ) to every (t, a)
+    # row of t.  A window group is one tweet id: its distinct copies plus one row per
+    # crediting author and group, never the retweets or the repeated deliveries, so even
+    # the most retweeted tweet makes a tiny group.  A window rather than a join keeps the
+    # plan a single branch, so the archive is parsed once.
     linked = agg.select(
-        "a", "g", "t", "cnt", F.min_by("tweet", "tie").over(Window.partitionBy("t")).alias("present")
+        "a", "g", "t", "cnt", F.min("tweet").over(Window.partitionBy("t")).alias("present")
     ).where(F.col("a").isNotNull())
     # Per author: the total over all targets, and the best target among present ones
     # (min_by skips rows whose ordering is NULL, that is absent targets).
@@ -186,20 +182,19 @@ def leaderboard(
     extended: DataFrame,
     k: int | None = 10,
     by: str | None = None,
-    tie_columns: list[str] | None = None,
     with_tweet_json: bool = False,
 ) -> DataFrame:
     """The retweet leaderboard from the extended tweet table, reading it once.
 
-    ``extended`` holds the ten extended columns (plus ``tie_columns``, such as the
-    source shard and line, used to pick one copy of a tweet delivered twice).  With
-    ``by`` (say "language") the leaderboard is computed separately per value of that
-    column of the retweets, while presence is still checked against every tweet.
+    ``extended`` holds the ten extended columns.  When a tweet id was delivered with
+    different values, the copy with the smallest values is reported.  With ``by`` (say
+    "language") the leaderboard is computed separately per value of that column of the
+    retweets, while presence is still checked against every tweet.
 
     Result: [by], rank, author_id, tweet_id, tweet fields, tweet_retweets,
     user_retweets, and with ``with_tweet_json`` the export JSON of the chosen tweet row.
     """
-    board = author_board(extended, by, tie_columns)
+    board = author_board(extended, by)
     ranked = rank_authors(board, k, by=["group_value"] if by else None)
     extra = [export_json(EXTENDED_EXPORT_KEYS).alias("tweet_json")] if with_tweet_json else []
     # With a group, a tweet field of the same name (say the tweet's own language) is

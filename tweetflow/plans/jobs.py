@@ -58,8 +58,7 @@ def top_bigrams_job(lines: DataFrame, lang: str, output_path: str, k: int = 10)
 
 def most_retweeted(lines: DataFrame, k: int | None = 10, with_tweet_json: bool = False) -> DataFrame:
     """The retweet leaderboard from raw lines (see :func:`tweetflow.operators.retweets.leaderboard`)."""
-    extended = extended_rows(parse_lines(lines), keep=["shard", "line_no"])
-    return rt.leaderboard(extended, k, tie_columns=["shard", "line_no"], with_tweet_json=with_tweet_json)
+    return rt.leaderboard(extended_rows(parse_lines(lines)), k, with_tweet_json=with_tweet_json)
 
 
 def most_retweeted_job(lines: DataFrame, output_path: str, k: int = 10) -> DataFrame:

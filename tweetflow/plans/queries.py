@@ -296,8 +296,7 @@ def resolve_retweeted_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_tweet_per_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each credited author's most retweeted present tweet, with both counts."""
-    extended = ingest.extended_rows(_parsed(spark, tables_dir), keep=["shard", "line_no"])
-    board = rt.author_board(extended, tie_columns=["shard", "line_no"])
+    board = rt.author_board(_extended(spark, tables_dir))
     return board.select("author_id", "tweet_id", *rt.TWEET_FIELDS, "tweet_retweets", "user_retweets")
 
 
@@ -334,8 +333,7 @@ def absent_retweeted_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def most_retweeted_per_language(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The leaderboard computed within each language of the retweets."""
-    extended = _extended(spark, tables_dir, keep=["shard", "line_no"])
-    board = rt.leaderboard(extended, k, by="language", tie_columns=["shard", "line_no"])
+    board = rt.leaderboard(_extended(spark, tables_dir), k, by="language")
     return board.select("language", "rank", "author_id", "tweet_id", "tweet_retweets", "user_retweets")
 
 
