@@ -258,6 +258,12 @@ def top_hashtags_per_language(spark: SparkSession, tables_dir: str, k: int = 10)
     return hashtags.top_hashtags(_originals(spark, tables_dir, None), "language", k)
 
 
+def top_hashtags_per_hour(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k most used hashtags in original tweets per event hour and language."""
+    tweets = _originals(spark, tables_dir, None).withColumn("hour_start", bg.hour_start())
+    return hashtags.top_hashtags(tweets, ["hour_start", "language"], k)
+
+
 # --------------------------------------------------------------------------- retweets
 
 
