@@ -13,6 +13,7 @@ Layout:
 * ``operators``  DataFrame -> DataFrame building blocks (ingest, filters, bigrams, ...)
 * ``plans``      end-to-end jobs, one function per named query
 * ``streaming``  Structured Streaming versions of the jobs
+* ``cli``        the language filter, top bigrams and leaderboard jobs from the command line
 """
 
 __all__ = ["__version__"]
