@@ -18,14 +18,13 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     """Adds ``name`` = 1, 2, 3, ... in ``order`` (which must be a total order).
 
     The sort range-partitions the rows; inside each sorted partition
-    ``monotonically_increasing_id`` holds (partition index, position).  Row counts per
-    partition give each partition's offset; that table has one row per partition, a
-    size fixed by the plan rather than by the data, so it is broadcast.  The input is
-    checkpointed first (it needs ``spark.checkpoint.dir``).
+    ``monotonically_increasing_id`` holds (partition index, position).  The numbered rows
+    are checkpointed (this needs ``spark.checkpoint.dir``), and both the partition sizes and
+    the ranks are taken from that one copy: sorting again could place the partition
+    boundaries differently.  The offsets have one row per partition of the sort, a count set
+    by the session and not by the data, so they are broadcast.
     """
-    # The sorted rows are used twice (sizes and numbering); materialise the input once in
-    # the shared checkpoint folder so the work behind it runs once.
-    ids = df.checkpoint().orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     ids = ids.withColumn("_part", F.shiftright(F.col("_mid"), _POSITION_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     )
