@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetflow.llm import decontaminate, mixing, quality, simhash, token_files
+from tweetflow.llm import decontaminate, licences, mixing, personal_data, quality, secrets, simhash, token_files
+from tweetflow.llm import toxicity as toxicity_model
 from tweetflow.session import work_dir
 from tweetflow.sources.archive import read_table
 
@@ -49,3 +50,24 @@ def packed_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     path = work_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer)
     return token_files.read_token_files(spark, path, checksums=True)
+
+
+def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, by strict formats and by trees fitted to the corpus."""
+    return personal_data.personal_data_spans(read_table(spark, tables_dir, "documents"))
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys, tokens and passwords in every document."""
+    return secrets.secret_spans(read_table(spark, tables_dir, "documents"))
+
+
+def licences_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence texts and notices in every document."""
+    return licences.licence_scan(read_table(spark, tables_dir, "documents"), licences.known_digests(spark))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from labels outside the held-out third."""
+    docs = read_table(spark, tables_dir, "documents")
+    return toxicity_model.toxicity_scores(docs, toxicity_model.fit_on(docs, read_table(spark, tables_dir, "labels")))
