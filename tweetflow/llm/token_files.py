@@ -17,7 +17,9 @@ Parts follow each other in document order.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 20
-# Encoded words that a task remembers; it forgets all of them when there are more.
-KNOWN_WORDS = 400_000
+# Encoded words in each of the two generations that a worker process remembers.
+KNOWN_WORDS = 200_000
 
 _BLOCK = "part int, part_start bigint, doc_ids array<bigint>, lengths array<bigint>, codebook binary, control binary, data binary"
 # Lengths of the four ranks that each control byte stands for.
@@ -64,31 +66,41 @@ def unpack(codebook: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering words seen before.
+    """Encodes texts word by word, remembering words seen lately.
 
     For tokenizers whose tokens never cross ASCII white space and that drop it, the ids of a
-    text are those of its words in a row, and most words of a corpus are repeats.
+    text are those of its words in a row, and most words of a corpus are repeats.  Words go
+    to the newer of two generations; when that is full, the older one is forgotten.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.known: dict[bytes, bytes] = {}
+        self.newer: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each text; all texts of a call together should fit in memory several times."""
         split = [t.split() for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4") for words in split]
+        if len(self.newer) > KNOWN_WORDS:
+            self.newer, self.older = {}, self.newer
+        missing = set().union(*split).difference(self.newer)
+        self.newer.update((w, self.older[w]) for w in missing.intersection(self.older))
+        new = list(missing.difference(self.older))
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.newer.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded, strict=True))
+        return [np.frombuffer(b"".join(map(self.newer.__getitem__, words)), dtype=np.uint32) for words in split]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_path: str) -> WordEncoder:
+    """One encoder per worker process, which outlives the task."""
+    return WordEncoder(tokenizer_path)
 
 
 def _write_blocks(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode, part, start = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+    encode, part, start = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
     docs, pieces, size = [], [], 0
 
     def block() -> pa.RecordBatch:
@@ -99,10 +111,10 @@ def _write_blocks(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names)
 
     for batch in batches:
-        texts = pc.fill_null(batch.column("text"), "").cast(pa.large_binary())
-        for first in range(0, len(texts), 64):
-            encoded = encode(texts[first : first + 64].to_pylist())
-            for doc_id, ids in zip(batch.column("doc_id")[first : first + 64].to_pylist(), encoded, strict=True):
+        for first in range(0, len(batch), 64):
+            some = batch.slice(first, 64)
+            encoded = encode(pc.fill_null(some.column("text"), "").cast(pa.large_binary()).to_pylist())
+            for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoded, strict=True):
                 docs.append(doc_id)
                 pieces.append(np.r_[ids, np.uint32(end_id)].astype("<u4"))
                 size += len(ids) + 1
