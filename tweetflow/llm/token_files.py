@@ -16,6 +16,8 @@ Parts follow each other in document order.
 
 from __future__ import annotations
 
+import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -30,12 +32,14 @@ from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 20
 # Encoded words in each of the two generations that a worker process remembers.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 300_000
 
 _BLOCK = "part int, part_start bigint, doc_ids array<bigint>, lengths array<bigint>, codebook binary, control binary, data binary"
 # Lengths of the four ranks that each control byte stands for.
 _LENGTHS = ((np.arange(256)[:, None] >> (2 * np.arange(4))) & 3).astype(np.uint8) + np.uint8(1)
 
+_WORD_END = re.compile(rb"(?<=[a-z])(?=[.,])")
+
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``(codebook, control, data)`` of an array of ids."""
@@ -68,9 +72,11 @@ def unpack(codebook: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word, remembering words seen lately.
 
-    For tokenizers whose tokens never cross ASCII white space and that drop it, the ids of a
-    text are those of its words in a row, and most words of a corpus are repeats.  Words go
-    to the newer of two generations; when that is full, the older one is forgotten.
+    For tokenizers that lower-case, drop white space and never join letters with other
+    characters in a token.  The ids of a text are then those of its words in a row, whatever
+    their case and with or without the comma or full stop behind them, and most words of a
+    corpus are repeats.  Words go to the newer of two generations; when that is full, the
+    older one is forgotten.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
@@ -82,20 +88,33 @@ class WordEncoder:
 
     def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each text; all texts of a call together should fit in memory several times."""
-        split = [t.split() for t in texts]
+        split = [self._words(t) for t in texts]
         if len(self.newer) > KNOWN_WORDS:
             self.newer, self.older = {}, self.newer
         missing = set().union(*split).difference(self.newer)
         self.newer.update((w, self.older[w]) for w in missing.intersection(self.older))
-        new = list(missing.difference(self.older))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.newer.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded, strict=True))
+        new = missing.difference(self.older)
+        # Words of a-z alone need no normalising or splitting: the model itself takes them.
+        plain = {w for w in new if w.isalpha() and w.islower()}
+        tokenize = self.tokenizer.model.tokenize
+        self.newer.update((w, array("I", [t.id for t in tokenize(w.decode())]).tobytes()) for w in plain)
+        others = list(new - plain)
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        self.newer.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, encoded, strict=True))
         return [np.frombuffer(b"".join(map(self.newer.__getitem__, words)), dtype=np.uint32) for words in split]
 
 
+    @staticmethod
+    def _words(text: bytes) -> list[bytes]:
+        if b"<|" not in text:  # special tokens are matched as they are written
+            text = _WORD_END.sub(b" ", text.lower())
+        return text.split()
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_path: str) -> WordEncoder:
     """One encoder per worker process, which outlives the task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks already use every core
     return WordEncoder(tokenizer_path)
 
 
