@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -40,6 +41,17 @@ _LENGTHS = ((np.arange(256)[:, None] >> (2 * np.arange(4))) & 3).astype(np.uint8
 
 _WORD_END = re.compile(rb"(?<=[a-z])(?=[.,])")
 
+# Byte-level models write each byte as one visible character: itself, or the next one from 256 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
+def _is_plain(word: bytes) -> bool:
+    if word.isalpha():
+        return word.islower()
+    text = word.decode()
+    return text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text)
+
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``(codebook, control, data)`` of an array of ids."""
@@ -72,7 +84,7 @@ def unpack(codebook: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word, remembering words seen lately.
 
-    For tokenizers that lower-case, drop white space and never join letters with other
+    For byte-level tokenizers that lower-case, drop white space and never join letters with other
     characters in a token.  The ids of a text are then those of its words in a row, whatever
     their case and with or without the comma or full stop behind them, and most words of a
     corpus are repeats.  Words go to the newer of two generations; when that is full, the
@@ -94,10 +106,10 @@ class WordEncoder:
         missing = set().union(*split).difference(self.newer)
         self.newer.update((w, self.older[w]) for w in missing.intersection(self.older))
         new = missing.difference(self.older)
-        # Words of a-z alone need no normalising or splitting: the model itself takes them.
-        plain = {w for w in new if w.isalpha() and w.islower()}
+        # Lower-case letters alone need no normalising or splitting: the model itself takes them.
+        plain = {w for w in new if _is_plain(w)}
         tokenize = self.tokenizer.model.tokenize
-        self.newer.update((w, array("I", [t.id for t in tokenize(w.decode())]).tobytes()) for w in plain)
+        self.newer.update((w, array("I", [t.id for t in tokenize(w.decode("latin-1").translate(_BYTE_SIGNS))]).tobytes()) for w in plain)
         others = list(new - plain)
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
         self.newer.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, encoded, strict=True))
