@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from conftest import tables
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -73,6 +74,20 @@ def test_global_rank_matches_row_number(spark):
     assert sorted(got) == sorted(expected)
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_global_rank_over_many_partitions(spark, adaptive):
+    n = 400_000
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        df = spark.range(n).select((F.col("id") * 7919 % n).alias("x"), F.lit("some text to make rows wider").alias("t"))
+        ranked = global_rank(df.repartition(8), [F.col("x").desc()])
+        assert ranked.count() == n
+        assert ranked.where(F.col("rank") != n - F.col("x")).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def test_merge_is_idempotent(spark, out_dir):
     import os
 

@@ -55,19 +55,3 @@ def test_line_numbers_survive_split_files(spark, out_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows == [(i + 1, v) for i, v in enumerate(lines)]
-
-
-def test_shuffles_are_sized_from_the_input(spark, out_dir):
-    from tweetflow.session import TARGET_PARTITION_BYTES, path_size, size_shuffles
-
-    _write(os.path.join(out_dir, "x.jsonl"), ["a" * 100] * 10)
-    assert path_size(spark, out_dir) == 1010
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        assert size_shuffles(spark, 10) == cores
-        assert size_shuffles(spark, 1000 * TARGET_PARTITION_BYTES) == max(cores, 1000)
-        assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == str(max(cores, 1000))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")

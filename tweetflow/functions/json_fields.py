@@ -10,15 +10,16 @@ here turn those leaves into typed values with the tweet rules:
 * a string field must hold a JSON string; a number or object in its place gives NULL.
 
 Nothing here leaves the JVM: the checks are regular expressions, casts and, for the
-rare value whose JSON kind is ambiguous, a typed look-up through ``try_parse_json``.
+rare value whose JSON kind is ambiguous, a second, typed look at the line.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 # Raw text that a non-string JSON value can produce: a whole JSON number, true, false,
 # or an object or array.  A JSON string with such content is perfectly valid, so only
@@ -37,11 +38,20 @@ def json_integer(raw: Column) -> Column:
 def json_string(raw: Column, line: Column, path: str) -> Column:
     """The decoded string at ``path`` when the JSON value there is a string; else NULL.
 
-    ``path`` is a JSON path such as ``$.user.name`` into ``line``, used only for the
-    few values whose raw text could also be a number, boolean, object or array.
+    ``path`` is where the value stands in ``line``, such as ``user.name``.  The few values
+    whose raw text could also be a number, boolean, object or array are read again as each
+    of these; only a string is none of them.
     """
-    exact_kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), path, "variant"))
-    return F.when(~raw.rlike(_MAYBE_NOT_STRING), raw).when(exact_kind == F.lit("STRING"), raw)
+    other = F.lit(False)
+    for kind in ("double", "boolean", "array<string>", "map<string, string>"):
+        schema = kind
+        for name in reversed(path.split(".")):
+            schema = f"struct<`{name}`: {schema}>"
+        value = F.from_json(line, schema)
+        for name in path.split("."):
+            value = value[name]
+        other = other | value.isNotNull()
+    return F.when(~raw.rlike(_MAYBE_NOT_STRING), raw).when(~other, raw)
 
 
 def has_top_level_key(line: Column, key: str, parsed_value: Column) -> Column:
@@ -57,14 +67,14 @@ def has_top_level_key(line: Column, key: str, parsed_value: Column) -> Column:
     )
 
 
-def is_json_object(line: Column, parsed: Column) -> Column:
-    """True when ``line`` is one complete JSON object.
+def parse_object(line: Column, schema: T.StructType, options: dict[str, str]) -> Column:
+    """The fields of ``schema`` when ``line`` is exactly one JSON object; NULL otherwise.
 
-    ``parsed`` is the ``from_json`` result with a corrupt-record field.  A line the parser
-    accepted without complaint is an object.  A flagged line is either not an object
-    (cut off, an array, a scalar) or an object with a value of the wrong kind; only those
-    few lines are settled by listing their keys.
+    The parser stops after the first value of a text.  So the line is read as the content of
+    an array inside an object that has a closing field after it: the field is only found,
+    and the array only has one element, if nothing but white space surrounds the object.
     """
-    return parsed.isNotNull() & (
-        parsed["_corrupt_record"].isNull() | F.json_object_keys(line).isNotNull()
-    )
+    wrapped = T.StructType([T.StructField("lines", T.ArrayType(schema)), T.StructField("closed", T.IntegerType())])
+    text = F.concat(F.lit('{"lines":['), line, F.lit('],"closed":1}'))
+    read = F.filter(F.array(F.from_json(text, wrapped, options)), lambda r: (r["closed"] == 1) & (F.size(r["lines"]) == 1))
+    return F.get(F.get(read, F.lit(0))["lines"], F.lit(0))

@@ -93,9 +93,15 @@ def bigram_totals(originals: DataFrame, group: str = "language") -> DataFrame:
     )
 
 
+# Epoch milliseconds of the first and last moment that a TIMESTAMP can show.
+TIMESTAMP_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def hour_start(timestamp_ms_column: str = "timestamp_ms"):
     """The UTC hour containing an epoch-milliseconds timestamp, as a TIMESTAMP.
 
-    Floors on the epoch number itself, so the session time zone plays no part.
+    Floors on the epoch number itself, so the session time zone plays no part.  Times
+    outside the years 1 to 9999 give NULL.
     """
-    return F.timestamp_seconds(F.floor(F.col(timestamp_ms_column) / F.lit(3_600_000)) * F.lit(3600))
+    ms = F.col(timestamp_ms_column)
+    return F.when(ms.between(*TIMESTAMP_RANGE_MS), F.timestamp_millis(ms - F.pmod(ms, F.lit(3_600_000))))

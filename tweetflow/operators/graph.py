@@ -8,8 +8,9 @@ grows with the logarithm of the graph size, not with its diameter.  At the end e
 node points at the smallest node id of its component.
 
 Scale notes.  A very popular account is one node with millions of edges.  Its minimum
-neighbour is found by partial aggregation, and its edge list meets a single-row side in
-the join, which adaptive execution splits when the partition is skewed.  The edge list
+neighbour is found by partial aggregation and checkpointed before its edge list is joined
+with it: adaptive execution splits a skewed join only where neither side is an aggregate.
+The edge list
 is checkpointed every round to the shared checkpoint folder, so the lineage stays short
 and a lost executor costs at most one round.
 """
@@ -25,7 +26,7 @@ from tweetflow.session import checkpoint_dir
 def _large_star(edges: DataFrame) -> DataFrame:
     # For each node u, link every larger neighbour v to the smallest of u and its neighbours.
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     linked = both.where(F.col("v") > F.col("u")).join(smallest, "u")
     return linked.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
@@ -34,7 +35,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     # Orient each edge from the larger to the smaller node; link u and its smaller
     # neighbours to the smallest of them.
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    smallest = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = oriented.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     linked = oriented.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = smallest.select("u", F.col("m").alias("v"))
     return linked.unionByName(own).where(F.col("u") != F.col("v")).distinct()
@@ -65,7 +66,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         .checkpoint()
     )
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = _small_star(_large_star(current).checkpoint()).checkpoint()
         if _is_star_forest(current):
             break
     else:
@@ -75,8 +76,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         nodes.distinct()
         .join(parent, "node", "left")
         .select("node", F.coalesce("component_id", "node").alias("component_id"))
+        .checkpoint()
     )
-    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     return labelled.join(sizes, "component_id").select("node", "component_id", "component_size")
 
 

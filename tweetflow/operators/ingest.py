@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tweetflow.functions.json_fields import has_top_level_key, is_json_object, json_integer, json_string
+from tweetflow.functions.json_fields import has_top_level_key, json_integer, json_string, parse_object
 from tweetflow.schema import BASIC_COLUMNS, EXTENDED_COLUMNS, READ_OPTIONS, READ_SCHEMA
 
 FLATTENED_COLUMNS = [
@@ -49,10 +49,10 @@ def parse_lines(lines: DataFrame, rules: str = "extended") -> DataFrame:
     if rules not in ("basic", "extended"):
         raise ValueError(f"unknown rule set {rules!r}; use 'basic' or 'extended'")
     value = F.col("value")
-    parsed = lines.select("*", F.explode(F.array(F.from_json(value, READ_SCHEMA, READ_OPTIONS))).alias("_j"))
+    parsed = lines.select("*", F.explode(F.array(parse_object(value, READ_SCHEMA, READ_OPTIONS))).alias("_j"))
     j = F.col("_j")
     rs = j["retweeted_status"]
-    flagged = parsed.select("*", is_json_object(value, j).alias("is_object"))
+    flagged = parsed.select("*", j.isNotNull().alias("is_object"))
     obj = F.col("is_object")
 
     def field(expr: Column) -> Column:
@@ -61,10 +61,10 @@ def parse_lines(lines: DataFrame, rules: str = "extended") -> DataFrame:
 
     fields = [
         field(json_integer(j["id"])).alias("tweet_id"),
-        field(json_string(j["text"], value, "$.text")).alias("text"),
+        field(json_string(j["text"], value, "text")).alias("text"),
         field(json_integer(j["user"]["id"])).alias("user_id"),
-        field(json_string(j["user"]["name"], value, "$.user.name")).alias("user_name"),
-        field(json_string(j["lang"], value, "$.lang")).alias("language"),
+        field(json_string(j["user"]["name"], value, "user.name")).alias("user_name"),
+        field(json_string(j["lang"], value, "lang")).alias("language"),
         field(json_integer(j["timestamp_ms"])).alias("timestamp_ms"),
     ]
     if rules == "extended":

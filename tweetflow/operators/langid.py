@@ -57,7 +57,7 @@ def labelled_originals(extended: DataFrame, lang_codes: DataFrame) -> DataFrame:
     return rows.select(
         "tweet_id",
         "language",
-        text_features(F.col("text")).alias("features_raw"),
+        "text",
         (F.col("timestamp_ms") % 10 == 0).alias("held_out"),
     )
 
@@ -66,7 +66,9 @@ def train_and_predict(extended: DataFrame, lang_codes: DataFrame, model_path: st
     """Train on the non-held-out labelled originals, save the model to ``model_path``,
     and return (tweet_id, language, predicted) for every held-out row."""
     # Training and prediction both read the labelled rows; parse them once.
+    # The texts are kept, not the many times larger features.
     rows = labelled_originals(extended, lang_codes).checkpoint()
+    rows = rows.withColumn("features_raw", text_features(F.col("text"))).drop("text")
     model = build_pipeline().fit(rows.where(~F.col("held_out")))
     model.write().save(model_path)
     return predict(PipelineModel.load(model_path), rows.where(F.col("held_out")))

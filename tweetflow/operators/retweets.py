@@ -9,9 +9,9 @@ ones only, and authors with no present retweeted tweet drop out before ranking.
 Scale notes.  About a tenth of all lines retweet one account, so every step that groups
 by author or tweet aggregates partially inside each task before shuffling (``count``,
 ``sum`` and ``min_by`` are all combinable); no step gathers a group's rows in one task.
-The leaderboard (:func:`leaderboard`) reads the parsed archive once: each valid line
-yields a presence row for its own id and, if it is a retweet, a retweet row for its
-target, and one aggregation over both kinds feeds every later step.
+The leaderboard (:func:`leaderboard`) works on ids: each valid line yields a presence row
+for its own id and, if it is a retweet, a retweet row for its target, and one aggregation
+over both kinds feeds every later step.  Texts are read for the chosen tweets only.
 """
 
 from __future__ import annotations
@@ -49,8 +49,8 @@ def with_user_totals(per_tweet: DataFrame, per_user: DataFrame) -> DataFrame:
     """Per-tweet counts with the credited author's total attached.
 
     An inner equi-join on the author: both sides count the same retweets, so no row is
-    lost.  Adaptive execution splits the partition of a hot author on the per-tweet
-    side, and broadcasts the per-author side only when its measured size allows.
+    lost.  Adaptive execution can split the partition of a hot author when both sides are
+    checkpointed tables, and broadcasts one only when its measured size allows.
     """
     return per_tweet.join(per_user, "retweeted_user_id", "inner").select(
         "retweeted_tweet_id", "retweeted_user_id", "tweet_retweets", "user_retweets"
@@ -118,97 +118,96 @@ def rank_authors(best: DataFrame, k: int | None = 10, by: list[str] | None = Non
 
 
 def author_board(extended: DataFrame, by: str | None = None) -> DataFrame:
-    """Every credited author with a present retweeted tweet: that author's best present
-    tweet (all extended columns of one row of it), tweet_retweets and user_retweets.
+    """Every credited author with a present retweeted tweet, as ids and counts only:
+    author_id, tweet_id (the best present tweet), tweet_retweets and user_retweets.
 
-    Reads ``extended`` once; see :func:`leaderboard` for the arguments.  With ``by``
-    the group of each row is in ``group_value``.
+    Reads the id columns of ``extended`` once; see :func:`leaderboard` for the arguments.
+    With ``by`` the group of each row is in ``group_value``.
     """
     group_type = extended.schema[by].dataType.simpleString() if by else "string"
-    # Without ``by`` every retweet falls in one group, named by a constant (a NULL would
-    # not match itself in the joins on the group below).
+    # Without ``by`` every retweet falls in one group, named by a constant.
     group_of_retweet = F.col(by) if by else F.lit("")
-    tweet_struct = F.struct(*[F.col(c) for c in EXTENDED_COLUMNS])
     presence = F.struct(
         F.col("tweet_id").alias("t"),
         F.lit(None).cast("bigint").alias("a"),
         F.lit(None).cast(group_type).alias("g"),
         F.lit(0).cast("bigint").alias("rt"),
-        tweet_struct.alias("tweet"),
+        F.lit(True).alias("here"),
     )
     retweet = F.struct(
         F.col("retweeted_tweet_id").alias("t"),
         F.col("retweeted_user_id").alias("a"),
         group_of_retweet.cast(group_type).alias("g"),
         F.lit(1).cast("bigint").alias("rt"),
-        F.lit(None).cast(_struct_type(extended, EXTENDED_COLUMNS)).alias("tweet"),
+        F.lit(False).alias("here"),
     )
     tagged = extended.select(
         F.inline(F.when(F.col("is_retweet"), F.array(presence, retweet)).otherwise(F.array(presence)))
     )
-    # One aggregation for both kinds.  Retweet rows combine per (t, a, g); presence rows
-    # carry the tweet in the grouping key, so identical copies of a tweet, however many
-    # times it was delivered, combine inside each task too.  The aggregation buffer is a
-    # plain count, so this is a hash aggregation.
-    agg = tagged.groupBy("t", "a", "g", "tweet").agg(F.sum("rt").alias("cnt"))
-    # Hand one present copy of t (the smallest, should copies differ) to every (t, a)
-    # row of t.  A window group is one tweet id: its distinct copies plus one row per
-    # crediting author and group, never the retweets or the repeated deliveries, so even
-    # the most retweeted tweet makes a tiny group.  A window rather than a join keeps the
-    # plan a single branch, so the archive is parsed once.
-    linked = agg.select(
-        "a", "g", "t", "cnt", F.min("tweet").over(Window.partitionBy("t")).alias("present")
-    ).where(F.col("a").isNotNull())
+    # One aggregation for both kinds: retweets and repeated deliveries combine in each task.
+    agg = tagged.groupBy("t", "a", "g").agg(F.sum("rt").alias("cnt"), F.max("here").alias("here"))
+    # A window group is one tweet id: a presence row plus one row per crediting author and
+    # group, so even the most retweeted tweet makes a tiny group.
+    present = F.max("here").over(Window.partitionBy("t"))
+    linked = agg.select("a", "g", "t", "cnt", present.alias("present")).where(F.col("a").isNotNull())
     # Per author: the total over all targets, and the best target among present ones
     # (min_by skips rows whose ordering is NULL, that is absent targets).
     best = linked.groupBy("g", "a").agg(
         F.sum("cnt").alias("user_retweets"),
-        F.min_by(
-            F.struct(F.col("present").alias("tweet"), F.col("cnt").alias("tweet_retweets")),
-            F.when(F.col("present").isNotNull(), F.struct((-F.col("cnt")).alias("neg"), F.col("t"))),
-        ).alias("best"),
+        F.min_by(F.struct("t", "cnt"), F.when(F.col("present"), F.struct((-F.col("cnt")).alias("neg"), F.col("t")))).alias("best"),
     )
     board = best.where(F.col("best").isNotNull()).select(
         F.col("g").alias("group_value"),
         F.col("a").alias("author_id"),
-        *[F.col("best.tweet")[c].alias(c) for c in EXTENDED_COLUMNS],
-        F.col("best.tweet_retweets").alias("tweet_retweets"),
+        F.col("best.t").alias("tweet_id"),
+        F.col("best.cnt").alias("tweet_retweets"),
         F.col("user_retweets"),
     )
     return board if by else board.drop("group_value")
 
 
+def with_tweet_fields(board: DataFrame, extended: DataFrame) -> DataFrame:
+    """Adds the extended columns of each board row's tweet, read in a second scan.
+
+    The board holds chosen tweets only and is checkpointed, so neither side of the join is
+    computed twice.  Of copies that differ, the one with the smallest values is taken.
+    """
+    board = board.checkpoint()
+    others = [c for c in EXTENDED_COLUMNS if c != "tweet_id"]
+    chosen = extended.join(board.select("tweet_id").distinct(), "tweet_id", "left_semi")
+    tweets = chosen.groupBy("tweet_id").agg(F.min(F.struct(*others)).alias("_tweet"))
+    return board.join(tweets, "tweet_id").select(*board.columns, *[F.col("_tweet")[c].alias(c) for c in others])
+
+
 def leaderboard(
     extended: DataFrame,
     k: int | None = 10,
     by: str | None = None,
     with_tweet_json: bool = False,
+    ids_only: bool = False,
 ) -> DataFrame:
-    """The retweet leaderboard from the extended tweet table, reading it once.
+    """The retweet leaderboard from the extended tweet table.
 
-    ``extended`` holds the ten extended columns.  When a tweet id was delivered with
-    different values, the copy with the smallest values is reported.  With ``by`` (say
-    "language") the leaderboard is computed separately per value of that column of the
-    retweets, while presence is still checked against every tweet.
+    Authors are chosen and ranked on ids alone; only then are the fields of their best
+    tweets read.  ``ids_only`` leaves those out and reads ``extended`` once.  When a tweet
+    id was delivered with different values, the copy with the smallest values is reported.
+    With ``by`` (say "language") the leaderboard is computed separately per value of that
+    column of the retweets, while presence is still checked against every tweet.
 
     Result: [by], rank, author_id, tweet_id, tweet fields, tweet_retweets,
     user_retweets, and with ``with_tweet_json`` the export JSON of the chosen tweet row.
     """
-    board = author_board(extended, by)
-    ranked = rank_authors(board, k, by=["group_value"] if by else None)
+    ranked = rank_authors(author_board(extended, by), k, by=["group_value"] if by else None)
+    lead = [F.col("group_value").alias(by)] if by else []
+    if ids_only:
+        return ranked.select(*lead, "rank", "author_id", "tweet_id", "tweet_retweets", "user_retweets")
+    ranked = with_tweet_fields(ranked, extended)
     extra = [export_json(EXTENDED_EXPORT_KEYS).alias("tweet_json")] if with_tweet_json else []
     # With a group, a tweet field of the same name (say the tweet's own language) is
     # renamed tweet_<name> so the group keeps the plain name.
     fields = [F.col(c).alias(f"tweet_{c}" if c == by else c) for c in TWEET_FIELDS]
-    lead = [F.col("group_value").alias(by)] if by else []
-    return ranked.select(
-        *lead, "rank", "author_id", "tweet_id", *fields, "tweet_retweets", "user_retweets", *extra
-    )
-
-
-def _struct_type(df: DataFrame, columns: list[str]) -> str:
-    fields = ", ".join(f"{c}: {df.schema[c].dataType.simpleString()}" for c in columns)
-    return f"struct<{fields}>"
+    board = ranked.select(*lead, "rank", "author_id", "tweet_id", *fields, "tweet_retweets", "user_retweets", *extra)
+    return board.orderBy(*([by] if by else []), "rank")
 
 
 def top_authors_by_total(per_user: DataFrame, k: int = 10) -> DataFrame:

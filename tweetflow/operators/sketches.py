@@ -15,7 +15,9 @@ never the rows, are shuffled: at most ``capacity`` rows per task.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,15 +38,13 @@ def summary_capacity(relative_error: float) -> int:
 
 def _top_counts(keys: list[str], capacity: int):
     def summarise(batches):
-        counts = None
+        counts: Counter = Counter()
         for batch in batches:
-            if batch.empty:
-                continue
-            part = batch.groupby(keys, dropna=False, sort=False).size()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None:
+            # Adding a batch costs as much as the batch has keys, however many there are so far.
+            counts.update(batch.groupby(keys, dropna=False, sort=False).size().to_dict())
+        if not counts:
             return
-        top = counts.nlargest(capacity).rename("n").reset_index()
+        top = pd.DataFrame([[*(k if len(keys) > 1 else [k]), n] for k, n in counts.most_common(capacity)], columns=[*keys, "n"])
         top["n"] = top["n"].astype("int64")
         yield top
 

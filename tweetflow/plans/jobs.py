@@ -56,9 +56,11 @@ def top_bigrams_job(lines: DataFrame, lang: str, output_path: str, k: int = 10)
     return ranked
 
 
-def most_retweeted(lines: DataFrame, k: int | None = 10, with_tweet_json: bool = False) -> DataFrame:
+def most_retweeted(
+    lines: DataFrame, k: int | None = 10, with_tweet_json: bool = False, ids_only: bool = False
+) -> DataFrame:
     """The retweet leaderboard from raw lines (see :func:`tweetflow.operators.retweets.leaderboard`)."""
-    return rt.leaderboard(extended_rows(parse_lines(lines)), k, with_tweet_json=with_tweet_json)
+    return rt.leaderboard(extended_rows(parse_lines(lines)), k, with_tweet_json=with_tweet_json, ids_only=ids_only)
 
 
 def most_retweeted_job(lines: DataFrame, output_path: str, k: int = 10) -> DataFrame:

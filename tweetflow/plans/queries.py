@@ -19,6 +19,7 @@ from tweetflow.operators import retweets as rt
 from tweetflow.plans import incremental, jobs
 from tweetflow.schema import BASIC_COLUMNS, BASIC_EXPORT_KEYS, BASIC_EXPORT_SCHEMA, EXTENDED_COLUMNS, EXTENDED_EXPORT_KEYS
 from tweetflow.session import work_dir
+from tweetflow.sources import sinks
 from tweetflow.sources.archive import read_lines, read_table
 
 # --------------------------------------------------------------------------- helpers
@@ -218,8 +219,10 @@ def incremental_bigram_counts(spark: SparkSession, tables_dir: str, lang: str =
         cut = first_half.agg(F.max("shard")).first()[0] or ""
     store = work_dir(spark, f"bigram-store-{lang}")
     incremental.merge_new_shards(spark, lines.where(F.col("shard") <= cut), lang, store)
-    incremental.merge_new_shards(spark, lines, lang, store)
-    incremental.merge_new_shards(spark, lines, lang, store)
+    # Later shards only: this filter is pushed into the scan.
+    later = lines.where(F.col("shard") > cut)
+    incremental.merge_new_shards(spark, later, lang, store)
+    incremental.merge_new_shards(spark, later, lang, store)
     return incremental.read_counts(spark, store)
 
 
@@ -281,7 +284,7 @@ def _per_tweet_with_totals(extended: DataFrame) -> DataFrame:
     # The per-tweet counts feed both sides of the join; they are a small aggregate, so
     # they are checkpointed once to the shared folder instead of being computed twice.
     per_tweet = rt.retweets_per_tweet(extended).checkpoint()
-    per_user = per_tweet.groupBy("retweeted_user_id").agg(F.sum("tweet_retweets").cast("bigint").alias("user_retweets"))
+    per_user = per_tweet.groupBy("retweeted_user_id").agg(F.sum("tweet_retweets").cast("bigint").alias("user_retweets")).checkpoint()
     return rt.with_user_totals(per_tweet, per_user)
 
 
@@ -294,21 +297,24 @@ def resolve_retweeted_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted targets joined to the present tweet rows with that id.
 
     Every present copy of a tweet is kept, so the typed tweets are needed twice (for the
-    counts and for the join); they are parsed once and checkpointed.
+    counts and for the join); they are parsed once and written as a typed table.
     """
-    extended = _extended(spark, tables_dir).checkpoint()
+    path = work_dir(spark, "typed-tweets")
+    sinks.write_table(_extended(spark, tables_dir), path)
+    extended = spark.read.parquet(path)
     return rt.resolve_tweets(_per_tweet_with_totals(extended), extended)
 
 
 def best_tweet_per_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each credited author's most retweeted present tweet, with both counts."""
-    board = rt.author_board(_extended(spark, tables_dir))
+    extended = _extended(spark, tables_dir)
+    board = rt.with_tweet_fields(rt.author_board(extended), extended)
     return board.select("author_id", "tweet_id", *rt.TWEET_FIELDS, "tweet_retweets", "user_retweets")
 
 
 def most_retweeted_full_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All authors of the leaderboard, ranked, without a cut-off."""
-    board = jobs.most_retweeted(read_lines(spark, tables_dir), k=None)
+    board = jobs.most_retweeted(read_lines(spark, tables_dir), k=None, ids_only=True)
     return board.select(F.col("rank").cast("bigint").alias("rank"), "author_id", "tweet_id", "tweet_retweets", "user_retweets")
 
 
@@ -339,14 +345,14 @@ def absent_retweeted_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def most_retweeted_per_language(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The leaderboard computed within each language of the retweets."""
-    board = rt.leaderboard(_extended(spark, tables_dir), k, by="language")
+    board = rt.leaderboard(_extended(spark, tables_dir), k, by="language", ids_only=True)
     return board.select("language", "rank", "author_id", "tweet_id", "tweet_retweets", "user_retweets")
 
 
 def most_retweeted_from_archive(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The leaderboard over the stored archive after load duplicates are removed."""
     latest = tables.latest_rows(read_table(spark, tables_dir, "tweet_archive"))
-    board = rt.leaderboard(latest.select(*EXTENDED_COLUMNS), k)
+    board = rt.leaderboard(latest.select(*EXTENDED_COLUMNS), k, ids_only=True)
     return board.select("rank", "author_id", "tweet_id", "tweet_retweets", "user_retweets")
 
 

@@ -42,9 +42,6 @@ READ_SCHEMA = T.StructType(
                 ]
             ),
         ),
-        # Filled by the parser with the raw line when the line is not valid JSON, not an
-        # object, or holds a value of the wrong kind for the schema (say a scalar user).
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 
@@ -52,7 +49,6 @@ READ_SCHEMA = T.StructType(
 # corrupt-record field.
 READ_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }

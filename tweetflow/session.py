@@ -3,7 +3,7 @@
 Jobs that write (exports, reports, checkpoints, stream state) put their files under the
 folder the cluster names in ``spark.checkpoint.dir``.  On a cluster that folder is on
 shared storage, so a lost executor never takes written data with it.  Only when the
-setting is missing (a laptop, a test) does :func:`work_dir` create a local folder and
+setting is missing in local mode (a laptop, a test) does :func:`work_dir` create a local folder and
 register it as the checkpoint folder.
 """
 
@@ -32,10 +32,6 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Bytes of input per shuffle partition aimed at before adaptive coalescing.
-TARGET_PARTITION_BYTES = 128 << 20
-
-
 def build_session(master: str | None = None, app_name: str = "tweetflow", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings.
 
@@ -49,36 +45,20 @@ def build_session(master: str | None = None, app_name: str = "tweetflow", conf:
     return builder.getOrCreate()
 
 
-def path_size(spark: SparkSession, path: str) -> int:
-    """Total bytes stored under ``path`` (file or folder), from the file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hadoop_path).getLength())
-
-
-def size_shuffles(spark: SparkSession, input_bytes: int) -> int:
-    """Set the shuffle partition count from the input size and return it.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder.
 
-    Shuffles start with about one partition per ``TARGET_PARTITION_BYTES`` of input
-    (never fewer than the cores), so no partition of a large job outgrows executor
-    memory; adaptive execution then merges the partitions that turn out small.
+    Where the session names none, local mode gets a new local folder; a cluster is an error,
+    since its executors would not see each other's files.
     """
-    cores = spark.sparkContext.defaultParallelism
-    partitions = max(cores, -(-input_bytes // TARGET_PARTITION_BYTES))
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
-    return partitions
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder, created locally only when the session names none."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tweetflow-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -59,27 +59,10 @@ def select_shards(lines: DataFrame, shards: str | Iterable[str] | None) -> DataF
     return lines.where(condition)
 
 
-def spread_small_scan(lines: DataFrame) -> DataFrame:
-    """Spread the lines over every core when the scan plans fewer tasks than cores.
-
-    Parsing is the costly step and runs where the scan runs.  A large archive has far
-    more file splits than cores, and this returns it untouched; a small table stored as
-    one or two row groups would otherwise be parsed by a single task.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores)
-
-
 def read_lines(spark: SparkSession, tables_dir: str, shards: str | Iterable[str] | None = None) -> DataFrame:
     """The raw archive ``(shard, line_no, value)``, optionally restricted to some shards."""
     lines = read_table(spark, tables_dir, "tweet_lines").select("shard", "line_no", "value")
-    return spread_small_scan(select_shards(lines, shards))
-
-
-# Split tables up to this many rows (one row per file split) are broadcast to the scan.
-BROADCAST_SPLIT_ROWS = 200_000
+    return select_shards(lines, shards)
 
 
 def read_text_archive(spark: SparkSession, paths: str | list[str], line_numbers: bool = True) -> DataFrame:
@@ -92,8 +75,8 @@ def read_text_archive(spark: SparkSession, paths: str | list[str], line_numbers:
     Numbering shuffles no line.  A first scan counts the lines of every file split; the
     running total of those counts over the splits of a file, in byte order, gives each
     split's first line number; a second scan adds the line's position inside its split.
-    The split table has one row per split; it is broadcast when that count is small and
-    joined by a regular shuffle of the (much smaller) table otherwise.
+    The split table has one row per split with a hash for the path, about 32 bytes, and is
+    broadcast: at 128 MB per split that is a quarter of a megabyte for each TB of input.
     """
     if isinstance(paths, str):
         paths = [p.strip() for p in paths.split(",") if p.strip()]
@@ -108,15 +91,12 @@ def read_text_archive(spark: SparkSession, paths: str | list[str], line_numbers:
     # Within a task rows keep their order, so the lines of one split have consecutive
     # ``seq`` values; both scans plan the same splits and give the same values.
     checkpoint_dir(spark)
-    splits = raw.groupBy("shard", "block_start").agg(
+    raw = raw.withColumn("file", F.xxhash64("shard"))
+    splits = raw.groupBy("file", "block_start").agg(
         F.count(F.lit(1)).alias("lines"), F.min("seq").alias("first_seq")
     )
-    before = Window.partitionBy("shard").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "shard", "block_start", "first_seq", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("offset")
-    ).checkpoint()
-    if offsets.count() <= BROADCAST_SPLIT_ROWS:
-        offsets = F.broadcast(offsets)
-    numbered = raw.join(offsets, ["shard", "block_start"])
-    line_no = (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("bigint")
-    return numbered.select("shard", line_no.alias("line_no"), "value")
+    before = Window.partitionBy("file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first_seq")
+    offsets = splits.select("file", "block_start", offset.alias("offset")).checkpoint()
+    numbered = raw.join(F.broadcast(offsets), ["file", "block_start"])
+    return numbered.select("shard", (F.col("offset") + F.col("seq") + 1).cast("bigint").alias("line_no"), "value")

@@ -198,7 +198,9 @@ def hourly_counts_stream(
     written once the watermark passes its end, and its state is dropped then.  Rows
     arriving later than that are not counted.
     """
-    extended = ingest.extended_rows(ingest.parse_lines(lines)).withColumn(
+    valid = ingest.extended_rows(ingest.parse_lines(lines))
+    # One line with an impossible time would otherwise end all hours or stop the stream.
+    extended = valid.where(F.col("timestamp_ms").between(*bg.TIMESTAMP_RANGE_MS)).withColumn(
         "event_time", F.timestamp_millis(F.col("timestamp_ms"))
     )
     counts = (
