@@ -81,7 +81,7 @@ def _clearest_terms(terms: np.ndarray, of_text: np.ndarray, labels: np.ndarray)
 
 def fit(terms: list[np.ndarray], labels: np.ndarray) -> Machine:
     """A machine for sets of term hashes and their labels (0 or 1); the same on every run."""
-    labels = labels.astype(np.float64)
+    labels = labels.astype(np.float32)  # single precision throughout: mixed products would copy the table
     of_text = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
     every = np.concatenate([*terms, np.zeros(0, dtype=np.int64)]).astype(np.int64).view(np.uint64)
     share = (labels.sum() + 1) / (len(labels) + 2)
@@ -92,8 +92,10 @@ def fit(terms: list[np.ndarray], labels: np.ndarray) -> Machine:
     known = chosen[place] == every
     x = np.zeros((len(terms), len(chosen)), dtype=np.float32)
     x[of_text[known], place[known]] = 1
+    del every, of_text, place, known
 
     values = [np.array([np.log(share / (1 - share))]), np.zeros(len(chosen)), np.random.default_rng(1).normal(0, 0.05, (len(chosen), FACTORS))]
+    values = [v.astype(np.float32) for v in values]
     mean, square = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for step in range(1, _STEPS + 1):
         bias, weights, factors = values
@@ -110,7 +112,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray) -> Machine:
             mean[i] = 0.9 * mean[i] + 0.1 * slope
             square[i] = 0.999 * square[i] + 0.001 * slope**2
             values[i] = values[i] - _RATE * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
-    return Machine(chosen, float(values[0][0]), values[1], values[2])
+    return Machine(chosen, float(values[0][0]), values[1].astype(np.float64), values[2].astype(np.float64))
 
 
 def is_held_out() -> Column:
