@@ -51,7 +51,8 @@ def rule_verdicts(urls: DataFrame, rules: list[tuple[str, str, str]]) -> DataFra
     parted = urls.withColumns({"host": host_of("url"), "path": path_of("url")})
     labels = F.split("host", r"\.", -1)
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    fits = parted.withColumn("suffix", F.explode(suffixes)).join(table, (F.col("suffix") == F.col("rule_host")) & F.col("path").startswith(F.col("prefix")), "left")
+    # The rules come from a list, so they fit every task.
+    fits = parted.withColumn("suffix", F.explode(suffixes)).join(F.broadcast(table), (F.col("suffix") == F.col("rule_host")) & F.col("path").startswith(F.col("prefix")), "left")
     longest = F.struct(F.length("rule").alias("n"), "rule", "rule_verdict")
     best = fits.groupBy("url", "host", "path").agg(F.max(F.when(F.col("rule").isNotNull(), longest)).alias("best"))
     return best.select("url", "host", "path", "best.rule", "best.rule_verdict")
