@@ -16,12 +16,7 @@ def test_pairs_are_learned_that_single_weights_miss():
     sets = [rng.choice(6, rng.integers(1, 5), replace=False) for _ in range(3000)]
     labels = np.array([int((0 in s) == (1 in s)) for s in sets])  # no sum of single weights can tell
     terms = [np.sort(s).astype(np.int64) for s in sets]
-    monkey = toxicity._clearest_terms
-    toxicity._clearest_terms = lambda *a: np.arange(6, dtype=np.uint64)
-    try:
-        machine = toxicity.fit(terms, labels)
-    finally:
-        toxicity._clearest_terms = monkey
+    machine = toxicity.fit(terms, labels, np.arange(6, dtype=np.uint64))
     x = np.array([[t in s for t in range(6)] for s in sets], dtype=float)
     total = machine.bias + x @ machine.weights + ((x @ machine.factors) ** 2 - x @ machine.factors**2).sum(axis=1) / 2
     assert ((total > 0) == labels).mean() > 0.97

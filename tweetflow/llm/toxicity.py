@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetflow.llm.samples import labelled_sample
+from tweetflow.llm.storage import stored
 from tweetflow.llm.words import LETTER_OR_DIGIT, slices
 
 SAMPLE_DOCUMENTS = 10_000
@@ -67,25 +68,30 @@ def _terms(column: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(terms, pa.list_(pa.int64())), pa.array(sketches, pa.int64())], ["terms", "sketch"])
 
 
-def _clearest_terms(terms: np.ndarray, of_text: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Up to ``TERMS`` terms whose log odds between the classes are surest to differ from 0."""
-    found, place = np.unique(terms, return_inverse=True)
-    toxic = np.bincount(place, labels[of_text], len(found)) + 0.5
-    clean = np.bincount(place, 1 - labels[of_text], len(found)) + 0.5
-    odds = np.log(toxic / (labels.sum() + 1 - toxic)) - np.log(clean / ((1 - labels).sum() + 1 - clean))
-    sure = np.abs(odds) / np.sqrt(1 / toxic + 1 / clean)
-    best = np.argsort(-sure, kind="stable")[:TERMS]
-    best = best[(sure[best] > 4) & (toxic[best] + clean[best] > 8)]
-    return np.sort(found[best])
+def _clearest_terms(sample: DataFrame, n: int, toxic: int) -> np.ndarray:
+    """Up to ``TERMS`` terms whose log odds between the classes are surest to differ from 0.
+
+    ``sample`` has ``_toxic`` and distinct ``terms`` for each of its ``n`` texts, ``toxic`` of them toxic.
+    """
+    counts = sample.select("_toxic", F.explode("terms").alias("term")).groupBy("term").agg(
+        (F.sum("_toxic") + 0.5).alias("in_toxic"), (F.sum(1 - F.col("_toxic")) + 0.5).alias("in_clean")
+    )
+    a, b = F.col("in_toxic"), F.col("in_clean")
+    odds = F.log(a / (toxic + 1 - a)) - F.log(b / (n - toxic + 1 - b))
+    sure = counts.where(a + b > 8).select("term", (F.abs(odds) / F.sqrt(1 / a + 1 / b)).alias("sure")).where("sure > 4")
+    best = sure.orderBy(F.desc("sure"), "term").limit(TERMS).collect()
+    return np.sort(np.array([r.term for r in best], dtype=np.int64).view(np.uint64))
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray) -> Machine:
-    """A machine for sets of term hashes and their labels (0 or 1); the same on every run."""
+def fit(terms: list[np.ndarray], labels: np.ndarray, chosen: np.ndarray) -> Machine:
+    """A machine over the sorted hashes ``chosen``, for sets of term hashes and their labels (0 or 1).
+
+    Other terms are ignored.  The result is the same on every run.
+    """
     labels = labels.astype(np.float32)  # single precision throughout: mixed products would copy the table
     of_text = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
     every = np.concatenate([*terms, np.zeros(0, dtype=np.int64)]).astype(np.int64).view(np.uint64)
     share = (labels.sum() + 1) / (len(labels) + 2)
-    chosen = _clearest_terms(every, of_text, labels)
     if not len(chosen):
         return Machine(np.zeros(1, dtype=np.uint64), float(np.log(share / (1 - share))), np.zeros(1), np.zeros((1, FACTORS)))
     place = np.minimum(np.searchsorted(chosen, every), len(chosen) - 1)
@@ -125,9 +131,16 @@ def fit_on(docs: DataFrame, labels: DataFrame) -> Machine:
     chosen = labelled_sample(labels.where("toxic IS NOT NULL"), SAMPLE_DOCUMENTS, ~is_held_out())
     chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("toxic").alias("_toxic"))
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-    rows = found.select("doc_id", "_toxic", F.arrow_udf(_terms, "struct<terms: array<bigint>, sketch: bigint>")("text").alias("t")).select("doc_id", "_toxic", "t.*").toPandas()
-    rows = rows.sort_values(["doc_id", "sketch"]).drop_duplicates("sketch")
-    return fit(list(rows["terms"]), rows["_toxic"].to_numpy())
+    found = found.select("doc_id", "_toxic", F.arrow_udf(_terms, "struct<terms: array<bigint>, sketch: bigint>")("text").alias("t"))
+    # Near copies meet here, and the one with the smallest id stays.
+    first = found.groupBy("t.sketch").agg(F.min(F.struct("doc_id", "_toxic", "t.terms")).alias("first"))
+    sample = stored(first.select("first.*"), "sample")
+    n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("_toxic"), F.lit(0))).first()
+    chosen = _clearest_terms(sample, n, toxic)
+    # Only the chosen terms of the sample reach the driver.
+    known = F.array_intersect("terms", F.lit(chosen.view(np.int64).tolist()).cast("array<bigint>"))
+    rows = sample.orderBy("doc_id", "_toxic", "terms").select("_toxic", known.alias("terms")).collect()
+    return fit([np.array(r.terms, dtype=np.int64) for r in rows], np.array([r["_toxic"] for r in rows]), chosen)
 
 
 def toxicity_scores(docs: DataFrame, machine: Machine) -> DataFrame:
