@@ -15,6 +15,9 @@ from tweetflow.llm.known_licences import KNOWN
 # Spellings that licence lists treat as equal.
 SPELLINGS = {"licence": "license", "sub-license": "sublicense", "non-commercial": "noncommercial", "https://": "http://", "copyright owner": "copyright holder", "(c)": "©"}
 
+# Up to this many known digests (about 100 MB) go to every task; more are joined by shuffling.
+BROADCAST_DIGESTS = 1_000_000
+
 # Lines that only name the holder, also inside a comment block.
 _COPYRIGHT_LINE = r"(?m)^[ \t/*#;-]*+(?:copyright\b(?! holder| notice)|©|\(c\)).*$|^[ \t/*#;-]*+all rights reserved\.?$"
 
@@ -43,6 +46,8 @@ def licence_scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     first by name.
     """
     names = known.groupBy("digest").agg(F.array_sort(F.collect_set("licence")).alias("names"))
+    if names.limit(BROADCAST_DIGESTS + 1).count() <= BROADCAST_DIGESTS:
+        names = F.broadcast(names)
     docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     whole = F.struct(F.lit(True).alias("whole"), F.col("text").alias("part"))
     lines = F.transform(F.split("text", "\n", -1), lambda p: F.struct(F.lit(False).alias("whole"), p.alias("part")))
