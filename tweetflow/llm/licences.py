@@ -22,12 +22,21 @@ BROADCAST_DIGESTS = 1_000_000
 _COPYRIGHT_LINE = r"(?m)^[ \t/*#;-]*+(?:copyright\b(?! holder| notice)|©|\(c\)).*$|^[ \t/*#;-]*+all rights reserved\.?$"
 
 
-def canonical_digest(text: Column | str) -> Column:
-    """SHA-256 of the canonical form; null where nothing of the text is left."""
+# What separates words, unless it is the one space that would replace it.
+_GAP = r"(?! [\p{L}\p{N}])[^\p{L}\p{N}]+"
+
+
+def canonical_form(text: Column | str) -> Column:
+    """Lower-case words with single spaces between, without copyright lines."""
     form = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " ")
     for spelling, usual in SPELLINGS.items():
         form = F.replace(form, F.lit(spelling), F.lit(usual))
-    form = F.trim(F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(form, _GAP, " "))
+
+
+def canonical_digest(text: Column | str) -> Column:
+    """SHA-256 of the canonical form; null where nothing of the text is left."""
+    form = canonical_form(text)
     return F.when(form != "", F.sha2(form, 256))
 
 
@@ -48,12 +57,13 @@ def licence_scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     names = known.groupBy("digest").agg(F.array_sort(F.collect_set("licence")).alias("names"))
     if names.limit(BROADCAST_DIGESTS + 1).count() <= BROADCAST_DIGESTS:
         names = F.broadcast(names)
-    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    whole = F.struct(F.lit(True).alias("whole"), F.col("text").alias("part"))
-    lines = F.transform(F.split("text", "\n", -1), lambda p: F.struct(F.lit(False).alias("whole"), p.alias("part")))
-    parts = docs.select("row", "doc_id", F.explode(F.concat(F.array(whole), lines)).alias("l"))
-    parts = parts.select("row", "doc_id", "l.whole", canonical_digest("l.part").alias("digest"))
-    found = parts.where("whole OR digest IS NOT NULL").join(names, "digest", "left")
+    lines = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), "\n", -1), canonical_form), lambda form: form != "")
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", lines.alias("lines"))
+    # No rule reaches across a line break, so the forms of the lines make up that of the text.
+    whole = F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("form"))
+    parts = F.concat(F.array(whole), F.transform("lines", lambda form: F.struct(F.lit(False).alias("whole"), form.alias("form"))))
+    parts = docs.select("row", "doc_id", F.explode(parts).alias("p")).select("row", "doc_id", "p.whole", F.sha2("p.form", 256).alias("digest"))
+    found = parts.join(names, "digest", "left").where("whole OR names IS NOT NULL")
     notice = F.expr("NOT whole AND names IS NOT NULL").cast("bigint")
     per_doc = found.groupBy("row", "doc_id").agg(
         F.max(F.when(F.col("whole"), F.get("names", F.lit(0)))).alias("whole_text"),
