@@ -388,6 +388,19 @@ def merge_into_archive(spark: SparkSession, tables_dir: str, run_time: str = "20
     return spark.read.parquet(out)
 
 
+def remove_deleted_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the stored archive without deleted tweets and their retweets; return it as stored."""
+    out = work_dir(spark, "archive-without-deleted")
+    archive = read_table(spark, tables_dir, "tweet_archive")
+    sinks.write_table(tables.without_deleted(archive, tables.deleted_tweet_ids(read_lines(spark, tables_dir))), out)
+    return spark.read.schema(archive.schema).parquet(out)
+
+
+def reconcile_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tweets of the raw lines are missing from the stored archive, only there, or differ."""
+    return tables.reconciled(_extended(spark, tables_dir), read_table(spark, tables_dir, "tweet_archive"))
+
+
 def hourly_tweets_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event hour and language: originals and retweets."""
     return quality.hourly_by_language(_extended(spark, tables_dir))
