@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 20
 # Encoded words in each of the two generations that a worker process remembers.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 
 _BLOCK = "part int, part_start bigint, doc_ids array<bigint>, lengths array<bigint>, codebook binary, control binary, data binary"
 # Lengths of the four ranks that each control byte stands for.
