@@ -166,16 +166,17 @@ def author_board(extended: DataFrame, by: str | None = None) -> DataFrame:
     return board if by else board.drop("group_value")
 
 
-def with_tweet_fields(board: DataFrame, extended: DataFrame) -> DataFrame:
+def with_tweet_fields(board: DataFrame, extended: DataFrame, first_by: list[str] | None = None) -> DataFrame:
     """Adds the extended columns of each board row's tweet, read in a second scan.
 
     The board holds chosen tweets only and is checkpointed, so neither side of the join is
-    computed twice.  Of copies that differ, the one with the smallest values is taken.
+    computed twice.  Of copies that differ, the one with the smallest values is taken,
+    or with ``first_by`` the one that is smallest in those columns of ``extended``.
     """
     board = board.checkpoint()
     others = [c for c in EXTENDED_COLUMNS if c != "tweet_id"]
     chosen = extended.join(board.select("tweet_id").distinct(), "tweet_id", "left_semi")
-    tweets = chosen.groupBy("tweet_id").agg(F.min(F.struct(*others)).alias("_tweet"))
+    tweets = chosen.groupBy("tweet_id").agg(F.min_by(F.struct(*others), F.struct(*(first_by or others))).alias("_tweet"))
     return board.join(tweets, "tweet_id").select(*board.columns, *[F.col("_tweet")[c].alias(c) for c in others])
 
 
@@ -185,12 +186,14 @@ def leaderboard(
     by: str | None = None,
     with_tweet_json: bool = False,
     ids_only: bool = False,
+    first_by: list[str] | None = None,
 ) -> DataFrame:
     """The retweet leaderboard from the extended tweet table.
 
     Authors are chosen and ranked on ids alone; only then are the fields of their best
     tweets read.  ``ids_only`` leaves those out and reads ``extended`` once.  When a tweet
-    id was delivered with different values, the copy with the smallest values is reported.
+    id was delivered with different values, the copy with the smallest values is reported,
+    or the first by the columns ``first_by``.
     With ``by`` (say "language") the leaderboard is computed separately per value of that
     column of the retweets, while presence is still checked against every tweet.
 
@@ -201,7 +204,7 @@ def leaderboard(
     lead = [F.col("group_value").alias(by)] if by else []
     if ids_only:
         return ranked.select(*lead, "rank", "author_id", "tweet_id", "tweet_retweets", "user_retweets")
-    ranked = with_tweet_fields(ranked, extended)
+    ranked = with_tweet_fields(ranked, extended, first_by)
     extra = [export_json(EXTENDED_EXPORT_KEYS).alias("tweet_json")] if with_tweet_json else []
     # With a group, a tweet field of the same name (say the tweet's own language) is
     # renamed tweet_<name> so the group keeps the plain name.

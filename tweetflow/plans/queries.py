@@ -16,7 +16,7 @@ from tweetflow.functions.export import bigram_report_line, export_json, leaderbo
 from tweetflow.operators import bigrams as bg
 from tweetflow.operators import filters, graph, hashtags, ingest, langid, quality, sketches, tables
 from tweetflow.operators import retweets as rt
-from tweetflow.plans import incremental, jobs
+from tweetflow.plans import incremental, jobs, reports
 from tweetflow.schema import BASIC_COLUMNS, BASIC_EXPORT_KEYS, BASIC_EXPORT_SCHEMA, EXTENDED_COLUMNS, EXTENDED_EXPORT_KEYS
 from tweetflow.session import work_dir
 from tweetflow.sources import sinks
@@ -333,6 +333,12 @@ def leaderboard_report_lines(spark: SparkSession, tables_dir: str, k: int = 10)
     return board.select("rank", line.alias("line"))
 
 
+def reports_from_one_ingest(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Parse the archive once, write every report from the stored table, return their lines."""
+    codes = read_table(spark, tables_dir, "lang_codes")
+    return reports.reports_job(read_lines(spark, tables_dir), codes, work_dir(spark, "reports"), k)
+
+
 def most_retweeted_authors_total(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top authors by all retweets received, present tweets or not."""
     return rt.top_authors_by_total(rt.retweets_per_user(_extended(spark, tables_dir)), k)

@@ -71,27 +71,32 @@ def read_text_archive(spark: SparkSession, paths: str | list[str], line_numbers:
     ``paths`` is a path, glob, folder, a comma-separated list or a list of these.  The
     shard is the file path.  With ``line_numbers`` each line gets its 1-based position in
     its file; otherwise ``line_no`` is NULL and the files are read in a single pass.
-
-    Numbering shuffles no line.  A first scan counts the lines of every file split; the
-    running total of those counts over the splits of a file, in byte order, gives each
-    split's first line number; a second scan adds the line's position inside its split.
-    The split table has one row per split with a hash for the path, about 32 bytes, and is
-    broadcast: at 128 MB per split that is a quarter of a megabyte for each TB of input.
     """
     if isinstance(paths, str):
         paths = [p.strip() for p in paths.split(",") if p.strip()]
     raw = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("shard"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("seq"),
         "value",
     )
     if not line_numbers:
         return raw.select("shard", F.lit(None).cast("bigint").alias("line_no"), "value")
+    return number_lines(raw)
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """``(shard, line_no, value)`` from lines as scanned: ``(shard, block_start, value)``.
+
+    Numbering shuffles no line.  A first scan counts the lines of every file split; the
+    running total of those counts over the splits of a file, in byte order, gives each
+    split's first line number; a second scan adds the line's position inside its split.
+    The split table has one row per split with a hash for the path, about 32 bytes, and is
+    broadcast: at 128 MB per split that is a quarter of a megabyte for each TB of input.
+    """
     # Within a task rows keep their order, so the lines of one split have consecutive
     # ``seq`` values; both scans plan the same splits and give the same values.
-    checkpoint_dir(spark)
-    raw = raw.withColumn("file", F.xxhash64("shard"))
+    checkpoint_dir(raw.sparkSession)
+    raw = raw.withColumn("seq", F.monotonically_increasing_id()).withColumn("file", F.xxhash64("shard"))
     splits = raw.groupBy("file", "block_start").agg(
         F.count(F.lit(1)).alias("lines"), F.min("seq").alias("first_seq")
     )

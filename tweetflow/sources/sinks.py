@@ -38,14 +38,16 @@ def write_partitioned_json_lines(tweets: DataFrame, path: str, partition_column:
     lines.write.mode("errorifexists").partitionBy(partition_column).text(path)
 
 
-def write_lines_in_order(ranked: DataFrame, path: str, order_column: str = "rank", line_column: str = "line") -> None:
+def write_lines_in_order(ranked: DataFrame, path: str, order_column: str = "rank", line_column: str = "line", partition_column: str | None = None) -> None:
     """Write a small ranked result as one text part file, in rank order.
 
+    With ``partition_column`` there is one such file per value of that column.
+
     Only for bounded results such as top-k reports.
     """
-    ranked.select(order_column, line_column).coalesce(1).sortWithinPartitions(order_column).select(line_column).write.mode(
-        "errorifexists"
-    ).text(path)
+    folders = [partition_column] if partition_column else []
+    ordered = ranked.select(*folders, order_column, line_column).coalesce(1).sortWithinPartitions(*folders, order_column)
+    ordered.select(*folders, line_column).write.mode("errorifexists").partitionBy(*folders).text(path)
 
 
 def write_bigram_report(ranked: DataFrame, path: str) -> None:
