@@ -15,13 +15,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    """Folder of one test data set, such as ``sf0.001`` or ``odd``."""
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -46,9 +39,3 @@ def spark():
 def out_dir():
     """A new folder for one test's written output."""
     return tempfile.mkdtemp(prefix="tweetflow-out-")
-
-
-def lines_frame(spark, values):
-    """An archive of raw lines, one shard, numbered from 1."""
-    rows = [("shard-a", i + 1, v) for i, v in enumerate(values)]
-    return spark.createDataFrame(rows, "shard string, line_no bigint, value string")

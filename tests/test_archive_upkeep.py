@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import lines_frame, tables
+from frames import lines_frame, tables
 from pyspark.sql import functions as F
 
 from tweetflow.operators import tables as tb

@@ -6,7 +6,7 @@ import glob
 import json
 import os
 
-from conftest import tables
+from frames import tables
 
 from tweetflow import cli
 

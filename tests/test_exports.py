@@ -7,7 +7,7 @@ import json
 import os
 
 import pytest
-from conftest import lines_frame, tables
+from frames import lines_frame, tables
 from pyspark.sql import functions as F
 
 from tweetflow.functions.export import export_json

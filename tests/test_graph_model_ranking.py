@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import tables
+from frames import tables
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import rules
-from conftest import lines_frame, tables
+from frames import lines_frame, tables
 
 from tweetflow.operators import ingest
 from tweetflow.sources.archive import read_lines, select_shards

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import tables
+from frames import tables
 from pyspark.sql import functions as F
 
 from tweetflow.functions.text import tokenize

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import lines_frame
+from frames import lines_frame
 from pyspark.sql import functions as F
 
 from tweetflow.operators import ingest, quality, sketches

@@ -3,7 +3,7 @@ global sort, no Python evaluation in the core jobs."""
 
 from __future__ import annotations
 
-from conftest import tables
+from frames import tables
 
 from tweetflow.operators import bigrams as bg
 from tweetflow.plans import jobs, queries

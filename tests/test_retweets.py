@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import lines_frame
+from frames import lines_frame
 
 from tweetflow.operators import ingest
 from tweetflow.operators import retweets as rt

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import tables
+from frames import tables
 
 from tweetflow.plans import queries
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import difference, duckdb_connection, duckdb_rows, spark_rows
-from conftest import tables
+from frames import tables
 
 from tweetflow.plans import queries
 from tweetflow.plans.sql import all_sql
