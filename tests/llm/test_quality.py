@@ -62,3 +62,12 @@ def test_no_labels_and_no_documents(spark, docs):
     rows = quality.judged(docs, none).select("quality.*").collect()
     assert all(r.kept != r.base_failed and r.log_ratio == 0 for r in rows)
     assert quality.judged(docs.limit(0), none).count() == 0
+
+
+def test_every_good_label_counts(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    weights = quality.trigram_weights(docs, labels_for(spark, docs))
+    judged = quality.judged(docs, labels_for(spark, docs))
+    # Where all documents are trusted, no trigram is rarer among the trusted ones.
+    assert not weights.any()
+    assert judged.where("quality.log_ratio != 0").count() == 0

@@ -16,14 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tweetflow.llm.samples import labelled_sample
 from tweetflow.llm.words import NOT_LINE_BREAK, NOT_SPACE, byte_table, covered, mixed, repeated, slices
 
 BUCKETS = 1 << 16
 # Trigrams expected or seen less often than about this in the trusted set say little.
 PRIOR = 20.0
 THRESHOLD = -0.15
-TRUSTED_DOCUMENTS = 20_000
 REPEAT_WINDOW = 5
 
 _SYMBOLS = byte_table(*[(ord(c), ord(c)) for c in "#*$%&|<>"])
@@ -65,7 +63,7 @@ def trigram_weights(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     ``trusted_ids`` has a column ``doc_id``.  Without any trusted text all weights are 0.
     """
     marks = trusted_ids.select(F.col("doc_id").alias("_id"), F.lit(True).alias("_trusted")).distinct()
-    marked = docs.select("doc_id", "text").join(F.broadcast(marks), F.col("doc_id") == F.col("_id"), "left")
+    marked = docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("_id"), "left")
     counts = marked.select("text", F.coalesce("_trusted", F.lit(False)).alias("trusted")).mapInArrow(
         _count_trigrams, "bucket bigint, every bigint, trusted bigint"
     )
@@ -126,6 +124,5 @@ def with_quality(docs: DataFrame, weights: np.ndarray, threshold: float = THRESH
 
 
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """:func:`with_quality`, trusting up to ``TRUSTED_DOCUMENTS`` documents labelled as good."""
-    trusted = labelled_sample(labels, TRUSTED_DOCUMENTS, F.col("quality") == 1)
-    return with_quality(docs, trigram_weights(docs, trusted))
+    """:func:`with_quality`, trusting all documents labelled as good."""
+    return with_quality(docs, trigram_weights(docs, labels.where("quality = 1")))
