@@ -63,7 +63,8 @@ def trigram_weights(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     ``trusted_ids`` has a column ``doc_id``.  Without any trusted text all weights are 0.
     """
     marks = trusted_ids.select(F.col("doc_id").alias("_id"), F.lit(True).alias("_trusted")).distinct()
-    marked = docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("_id"), "left")
+    # Labels grow with the documents, so both sides are shuffled at every size.
+    marked = docs.select("doc_id", "text").join(marks.hint("merge"), F.col("doc_id") == F.col("_id"), "left")
     counts = marked.select("text", F.coalesce("_trusted", F.lit(False)).alias("trusted")).mapInArrow(
         _count_trigrams, "bucket bigint, every bigint, trusted bigint"
     )
