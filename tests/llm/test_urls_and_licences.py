@@ -33,6 +33,13 @@ def test_rules_and_aliases(spark):
         assert tuple(row)[1:] == (host, path, rule, verdict or ("block" if url in blocked else "allow")), url
 
 
+def test_spellings_of_one_address_are_aliases(spark):
+    pages = ["http://a.net/es", "https://www.a.net/es/?x=1", "http://b.org/1", "http://b.org/4", "http://b.org/to/http://a.net/es/2", "none", None]
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id bigint, url string")
+    rows = urls.url_verdicts(table, urls.address_links(table)).orderBy("page_id").collect()
+    assert [r.verdict for r in rows] == ["block", "block", *["allow"] * 5]
+
+
 def test_links_in_html(spark):
     html = """<LINK href='http://a/1' rel=canonical><link rel="icon" href="http://a/2"><meta http-equiv="refresh" content="0; url=http://a/3"><link rel="canonical" href="/local">"""
     pages = spark.createDataFrame([("u", html), ("v", None), ("w", "")], "url string, html string")

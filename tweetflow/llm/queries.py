@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetflow.llm import decontaminate, licences, mixing, personal_data, quality, secrets, simhash, token_files
+from tweetflow.llm import decontaminate, licences, mixing, personal_data, quality, secrets, simhash, token_files, urls
 from tweetflow.llm import toxicity as toxicity_model
 from tweetflow.session import work_dir
 from tweetflow.sources.archive import read_table
@@ -67,6 +67,12 @@ def licences_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licences.licence_scan(read_table(spark, tables_dir, "documents"), licences.known_digests(spark))
 
 
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page's url, also by its other spellings and the links its html declares."""
+    pages = read_table(spark, tables_dir, "pages")
+    return urls.url_verdicts(pages, urls.declared_links(pages).unionByName(urls.address_links(pages)))
+
+
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from labels outside the held-out third."""
     docs = read_table(spark, tables_dir, "documents")

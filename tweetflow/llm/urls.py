@@ -36,6 +36,16 @@ def path_of(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def address_links(pages: DataFrame) -> DataFrame:
+    """``(url, target)`` from each page's url to the address that it shares with its other spellings.
+
+    Spellings differ in scheme, ``www.``, query, fragment or a final slash.  The shared address
+    has no scheme, so no rule fits it and it only connects.  Urls without a host have none.
+    """
+    address = F.concat(F.regexp_replace(host_of("url"), r"^www\.", ""), F.regexp_replace(path_of("url"), "/$", ""))
+    return pages.where(host_of("url") != "").select("url", F.replace(address, F.lit("://"), F.lit(":")).alias("target"))
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
     """``(url, target)`` where a page's html names a canonical address or a refresh target."""
     tags = F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\b[^>]{1,2000}>"), F.lit(0))
