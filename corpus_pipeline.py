@@ -25,21 +25,26 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return judged.where("quality.kept").select("_row.*")
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` of its own for each row; written out, so that the numbers stay."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
 
-    Rows without an id cannot stand for a group and are left out.
-    """
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("_id"), "left_semi")
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One row of each near-duplicate group: one with the smallest id, or without any if none has one."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = groups.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    hits = decontaminate.benchmark_hits(docs, read_table(spark, tables_dir, "benchmark"))
-    found = hits.where("contaminated").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_id"), "left_anti")
+    rows = _numbered(docs)
+    hits = decontaminate.benchmark_hits(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return rows.join(hits.where("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
