@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 from corpus_texts import tables
 
 from tweetflow.llm import licences, urls
-from tweetflow.llm.known_licences import MIT
+from tweetflow.llm.known_licences import MIT, TEXTS
 
 
 def slow_rule(url):
@@ -63,3 +64,25 @@ def test_licence_texts_and_notices(spark):
     rows = licences.licence_scan(docs, licences.known_digests(spark)).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in rows] == [("MIT", 0, "MIT"), ("MIT", 0, "MIT"), (None, 0, ""), (None, 3, "Apache-2.0,MIT"), *[(None, 0, "")] * 4]
     assert licences.licence_scan(docs.limit(0), licences.known_digests(spark)).count() == 0
+
+
+def test_whole_licences_however_wrapped(spark):
+    files = sorted(TEXTS.glob("*.txt"))
+    cases = []
+    for path in files:
+        text, licence = path.read_text(encoding="utf-8"), path.stem.partition("_")[0]
+        paragraphs = re.split(r"\n\s*\n", text)
+        cases += [(licence, text)] + [(licence, "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in paragraphs)) for width in (66, 100, 10_000)]
+    cases.append(("BSD-3-Clause", (TEXTS / "BSD-3-Clause_2.txt").read_text().replace("<year> <owner>", "2031 A. Nobody")))
+    cases.append(("Apache-2.0", (TEXTS / "Apache-2.0.txt").read_text().replace("[yyyy] [name of copyright owner]", "2031 A. Nobody")))
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id bigint, text string")
+    rows = licences.licence_scan(docs, licences.known_digests(spark)).orderBy("doc_id").collect()
+    wrong = [(i, licence, r.whole_text) for i, ((licence, _), r) in enumerate(zip(cases, rows, strict=True)) if r.whole_text != licence]
+    assert len(files) > 15 and not wrong
+
+
+def test_notices_of_common_licences(spark):
+    notices = {"Licensed under the GNU General Public License, version 2.": "GPL-2.0", "Released under the BSD 3-Clause License": "BSD-3-Clause", "// SPDX-License-Identifier: MPL-2.0": "MPL-2.0"}
+    docs = spark.createDataFrame([(i, f"code\n{n}\nmore") for i, n in enumerate(notices)], "doc_id bigint, text string")
+    rows = licences.licence_scan(docs, licences.known_digests(spark)).orderBy("doc_id").collect()
+    assert [r.licences for r in rows] == list(notices.values())

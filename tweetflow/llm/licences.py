@@ -10,16 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetflow.llm.known_licences import KNOWN
+from tweetflow.llm.known_licences import known_texts
 
 # Spellings that licence lists treat as equal.
-SPELLINGS = {"licence": "license", "sub-license": "sublicense", "non-commercial": "noncommercial", "https://": "http://", "copyright owner": "copyright holder", "(c)": "©"}
+SPELLINGS = {"licence": "license", "https://": "http://", "(c)": "©"}
+# The same for several words, between which a line may end.
+PHRASES = {"sub license": "sublicense", "non commercial": "noncommercial", "copyright owner": "copyright holder"}
 
 # Up to this many known digests (about 100 MB) go to every task; more are joined by shuffling.
 BROADCAST_DIGESTS = 1_000_000
 
-# Lines that only name the holder, also inside a comment block.
-_COPYRIGHT_LINE = r"(?m)^[ \t/*#;-]*+(?:copyright\b(?! holder| notice)|©|\(c\)).*$|^[ \t/*#;-]*+all rights reserved\.?$"
+# Lines that only name the holder, also inside a comment block.  Sentences of a licence that
+# happen to wrap before "copyright" stay, as do the blanks to fill in and the notice of the
+# Free Software Foundation, which are part of the texts.
+_COPYRIGHT_LINE = (
+    r"(?m)^[ \t/*#;-]*+(?:(?i:copyright)\b(?!(?i:.*(?:\byear\b|yyyy|19yy)|[^\n]{0,60}\bfree software|\s(?:holder|owner|notice|licen|law)))"
+    r"(?:[\s:,]*(?i:\(c\)|©|[0-9]|<|\[)|\s+(?:by\s+|the\s+)?[A-Z])|(?i:©|\(c\))[\s,]*[0-9]).*$|^[ \t/*#;-]*+(?i:(?:all )?rights reserved)\.?$"
+)
 
 
 # What separates words, unless it is the one space that would replace it.
@@ -28,10 +35,16 @@ _GAP = r"(?! [\p{L}\p{N}])[^\p{L}\p{N}]+"
 
 def canonical_form(text: Column | str) -> Column:
     """Lower-case words with single spaces between, without copyright lines."""
-    form = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " ")
+    form = F.lower(F.regexp_replace(text, _COPYRIGHT_LINE, " "))
     for spelling, usual in SPELLINGS.items():
         form = F.replace(form, F.lit(spelling), F.lit(usual))
-    return F.trim(F.regexp_replace(form, _GAP, " "))
+    return _usual_phrases(F.trim(F.regexp_replace(form, _GAP, " ")))
+
+
+def _usual_phrases(form: Column) -> Column:
+    for phrase, usual in PHRASES.items():
+        form = F.replace(form, F.lit(phrase), F.lit(usual))
+    return form
 
 
 def canonical_digest(text: Column | str) -> Column:
@@ -42,7 +55,7 @@ def canonical_digest(text: Column | str) -> Column:
 
 def known_digests(spark: SparkSession) -> DataFrame:
     """``(digest, licence)`` of the built-in texts; more can be added by ``union``."""
-    known = spark.createDataFrame(KNOWN, "licence string, text string")
+    known = spark.createDataFrame(known_texts(), "licence string, text string")
     return known.select(canonical_digest("text").alias("digest"), "licence").where("digest IS NOT NULL")
 
 
@@ -59,8 +72,8 @@ def licence_scan(docs: DataFrame, known: DataFrame) -> DataFrame:
         names = F.broadcast(names)
     lines = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), "\n", -1), canonical_form), lambda form: form != "")
     docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", lines.alias("lines"))
-    # No rule reaches across a line break, so the forms of the lines make up that of the text.
-    whole = F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("form"))
+    # Only phrases reach across a line break, so the forms of the lines make up that of the text.
+    whole = F.struct(F.lit(True).alias("whole"), _usual_phrases(F.array_join("lines", " ")).alias("form"))
     parts = F.concat(F.array(whole), F.transform("lines", lambda form: F.struct(F.lit(False).alias("whole"), form.alias("form"))))
     parts = docs.select("row", "doc_id", F.explode(parts).alias("p")).select("row", "doc_id", "p.whole", F.sha2("p.form", 256).alias("digest"))
     found = parts.join(names, "digest", "left").where("whole OR names IS NOT NULL")
