@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tweetflow.llm import decontaminate, licences, mixing, personal_data, quality, secrets, simhash, token_files, urls
+from tweetflow.llm import decontaminate, lexical_search, licences, main_text, mixing, personal_data, quality, secrets, simhash, token_files, urls
 from tweetflow.llm import toxicity as toxicity_model
 from tweetflow.session import work_dir
 from tweetflow.sources.archive import read_table
@@ -77,3 +78,13 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from labels outside the held-out third."""
     docs = read_table(spark, tables_dir, "documents")
     return toxicity_model.toxicity_scores(docs, toxicity_model.fit_on(docs, read_table(spark, tables_dir, "labels")))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their words."""
+    return lexical_search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    return main_text.page_texts(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
