@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tweetflow.functions.json_fields import has_top_level_key, json_integer, json_string, parse_object
 from tweetflow.schema import BASIC_COLUMNS, EXTENDED_COLUMNS, READ_OPTIONS, READ_SCHEMA
@@ -36,7 +37,7 @@ FLATTENED_COLUMNS = [
 ]
 
 
-def parse_lines(lines: DataFrame, rules: str = "extended") -> DataFrame:
+def parse_lines(lines: DataFrame, rules: str = "extended", integers: dict[str, str] | None = None) -> DataFrame:
     """Every line with its typed fields and validity flags; no line is dropped.
 
     Keeps all input columns and adds: tweet_id, text, user_id, user_name,
@@ -44,12 +45,14 @@ def parse_lines(lines: DataFrame, rules: str = "extended") -> DataFrame:
     retweeted_user_id (NULL wherever the value is absent or of the wrong kind), and the
     flags is_object, retweet_ok, valid_basic, valid_extended.  With ``rules="basic"``
     only the six basic fields, is_object and valid_basic are computed, which spares the
-    checks the basic rules do not need.
+    checks the basic rules do not need.  ``integers`` names further columns and the top-level
+    keys whose integer values they hold, such as ``{"reply_to": "in_reply_to_status_id"}``.
     """
     if rules not in ("basic", "extended"):
         raise ValueError(f"unknown rule set {rules!r}; use 'basic' or 'extended'")
-    value = F.col("value")
-    parsed = lines.select("*", F.explode(F.array(parse_object(value, READ_SCHEMA, READ_OPTIONS))).alias("_j"))
+    value, integers = F.col("value"), integers or {}
+    schema = T.StructType([*READ_SCHEMA, *[T.StructField(key, T.StringType()) for key in integers.values()]])
+    parsed = lines.select("*", F.explode(F.array(parse_object(value, schema, READ_OPTIONS))).alias("_j"))
     j = F.col("_j")
     rs = j["retweeted_status"]
     flagged = parsed.select("*", j.isNotNull().alias("is_object"))
@@ -66,6 +69,7 @@ def parse_lines(lines: DataFrame, rules: str = "extended") -> DataFrame:
         field(json_string(j["user"]["name"], value, "user.name")).alias("user_name"),
         field(json_string(j["lang"], value, "lang")).alias("language"),
         field(json_integer(j["timestamp_ms"])).alias("timestamp_ms"),
+        *[field(json_integer(j[key])).alias(name) for name, key in integers.items()],
     ]
     if rules == "extended":
         fields += [

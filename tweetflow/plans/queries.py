@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tweetflow.functions.export import bigram_report_line, export_json, leaderboard_report_line
 from tweetflow.operators import bigrams as bg
-from tweetflow.operators import filters, graph, hashtags, ingest, langid, quality, sketches, tables
+from tweetflow.operators import filters, graph, hashtags, influence, ingest, langid, quality, sketches, tables, threads
 from tweetflow.operators import retweets as rt
 from tweetflow.plans import incremental, jobs, reports
 from tweetflow.schema import BASIC_COLUMNS, BASIC_EXPORT_KEYS, BASIC_EXPORT_SCHEMA, EXTENDED_COLUMNS, EXTENDED_EXPORT_KEYS
@@ -457,6 +457,19 @@ def retweet_network_components(spark: SparkSession, tables_dir: str) -> DataFram
     return graph.retweet_components(links)
 
 
+def retweet_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence of every user: retweets count for more from users who are retweeted themselves."""
+    links = _extended(spark, tables_dir).select("user_id", "is_retweet", "retweeted_user_id")
+    return influence.retweet_influence(links.checkpoint())
+
+
+def conversation_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every tweet, the start of its thread of replies, its depth there and the thread's size."""
+    parsed = ingest.parse_lines(read_lines(spark, tables_dir), integers={"reply_to": "in_reply_to_status_id"})
+    tweets = ingest.extended_rows(parsed, keep=["shard", "line_no", "reply_to"])
+    return threads.conversation_threads(tables.first_delivery(tweets, ["reply_to"]))
+
+
 def language_id_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a language identifier on labelled originals; predict the held-out ones."""
     out = work_dir(spark, "language-model")
