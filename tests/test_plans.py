@@ -43,6 +43,16 @@ def test_authors_are_chosen_on_ids_alone(spark):
     assert "SortMergeJoin" not in _plan(df) and "BroadcastHashJoin" not in _plan(df)
 
 
+def test_leaderboard_reads_only_chosen_lines_again(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        plan = _plan(jobs.most_retweeted(read_lines(spark, tables("sf0.001"))))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert scans and all("In(shard, [" in scan and "In(line_no, [" in scan for scan in scans)
+
+
 def test_shard_filter_reaches_the_scan(spark):
     lines = read_lines(spark, tables("sf0.001"), "landing/2030-05-18/18/")
     plan = _plan(lines)

@@ -171,12 +171,12 @@ def with_tweet_fields(board: DataFrame, extended: DataFrame, first_by: list[str]
 
     The board holds chosen tweets only and is checkpointed, so neither side of the join is
     computed twice.  Of copies that differ, the one with the smallest values is taken,
-    or with ``first_by`` the one that is smallest in those columns of ``extended``.
+    or with ``first_by`` the one that is smallest in those columns of ``extended`` first.
     """
     board = board.checkpoint()
     others = [c for c in EXTENDED_COLUMNS if c != "tweet_id"]
     chosen = extended.join(board.select("tweet_id").distinct(), "tweet_id", "left_semi")
-    tweets = chosen.groupBy("tweet_id").agg(F.min_by(F.struct(*others), F.struct(*(first_by or others))).alias("_tweet"))
+    tweets = chosen.groupBy("tweet_id").agg(F.min_by(F.struct(*others), F.struct(*(first_by or []), *others)).alias("_tweet"))
     return board.join(tweets, "tweet_id").select(*board.columns, *[F.col("_tweet")[c].alias(c) for c in others])
 
 
@@ -204,6 +204,14 @@ def leaderboard(
     lead = [F.col("group_value").alias(by)] if by else []
     if ids_only:
         return ranked.select(*lead, "rank", "author_id", "tweet_id", "tweet_retweets", "user_retweets")
+    return described(ranked, extended, by, with_tweet_json, first_by)
+
+
+def described(
+    ranked: DataFrame, extended: DataFrame, by: str | None = None, with_tweet_json: bool = False, first_by: list[str] | None = None
+) -> DataFrame:
+    """A leaderboard of ids with the fields of its tweets, which ``extended`` holds."""
+    lead = [F.col("group_value").alias(by)] if by else []
     ranked = with_tweet_fields(ranked, extended, first_by)
     extra = [export_json(EXTENDED_EXPORT_KEYS).alias("tweet_json")] if with_tweet_json else []
     # With a group, a tweet field of the same name (say the tweet's own language) is

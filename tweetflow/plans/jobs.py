@@ -15,6 +15,7 @@ from tweetflow.operators.filters import in_language, originals
 from tweetflow.operators.ingest import basic_rows, extended_rows, parse_lines, rejection_reason
 from tweetflow.operators.tables import merge_into_archive
 from tweetflow.schema import BASIC_EXPORT_KEYS, EXTENDED_COLUMNS
+from tweetflow.session import work_dir
 from tweetflow.sources import sinks
 
 
@@ -59,8 +60,28 @@ def top_bigrams_job(lines: DataFrame, lang: str, output_path: str, k: int = 10)
 def most_retweeted(
     lines: DataFrame, k: int | None = 10, with_tweet_json: bool = False, ids_only: bool = False
 ) -> DataFrame:
-    """The retweet leaderboard from raw lines (see :func:`tweetflow.operators.retweets.leaderboard`)."""
-    return rt.leaderboard(extended_rows(parse_lines(lines)), k, with_tweet_json=with_tweet_json, ids_only=ids_only)
+    """The retweet leaderboard from raw lines (see :func:`tweetflow.operators.retweets.leaderboard`).
+
+    With a ``k``, all lines are parsed once: their ids and places are written out, the board is
+    made from these, and only the lines of its tweets are read again, by a filter on shards and
+    line numbers that reaches the scan.
+    """
+    extended = extended_rows(parse_lines(lines), keep=["shard", "line_no"])
+    if ids_only or k is None:
+        return rt.leaderboard(extended, k, with_tweet_json=with_tweet_json, ids_only=ids_only)
+    path = work_dir(lines.sparkSession, "tweet-ids")
+    ids = extended.select("shard", "line_no", "tweet_id", "is_retweet", "retweeted_user_id", "retweeted_tweet_id")
+    sinks.write_table(ids, path)
+    ids = lines.sparkSession.read.schema(ids.schema).parquet(path)
+    board = rt.rank_authors(rt.author_board(ids), k).checkpoint()
+    first = F.min(F.struct("shard", "line_no")).alias("first")
+    places = ids.join(F.broadcast(board.select("tweet_id")), "tweet_id", "left_semi").groupBy("tweet_id").agg(first)
+    places = places.select("first.*").collect()  # at most k
+    shards, numbers = ({place[i] for place in places} - {None} for i in (0, 1))
+    # Files read without line numbers are searched whole.
+    chosen = F.col("shard").isin(*shards) & (F.col("line_no").isNull() | F.col("line_no").isin(*numbers))
+    tweets = extended_rows(parse_lines(lines.where(chosen)), keep=["shard", "line_no"])
+    return rt.described(board, tweets, with_tweet_json=with_tweet_json, first_by=["shard", "line_no"])
 
 
 def most_retweeted_job(lines: DataFrame, output_path: str, k: int = 10) -> DataFrame:
