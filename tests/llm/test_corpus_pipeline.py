@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import corpus_pipeline
 from corpus_texts import prose, tables
+from pyspark.sql import functions as F
 
 
 def test_stages_keep_columns_and_clean_documents(spark):
     folder = tables("odd")
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    # Names that the stages might use themselves.
+    names = ["_row", "_key", "_plan", "_copies", "_copy", "number", "document", "key", "row", "copies", "plan", "quality"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("*", *[F.lit(n).alias(n) for n in names])
     counts = [docs.count()]
     for name, stage in corpus_pipeline.STAGES:
         out = corpus_pipeline.stored(stage(spark, docs, folder), "stage-test")
         if name != "token files":
             assert out.columns == docs.columns
+            assert out.select(names).distinct().collect() == [tuple(names)]
         counts.append(out.count())
         docs = out
     assert counts[0] > counts[1] > counts[2] > counts[3] > 400

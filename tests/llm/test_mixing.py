@@ -49,6 +49,19 @@ def test_mix_holds_each_document_as_often_as_counted(docs):
     assert found == {i: n for i, n in counted.items() if n}
 
 
+@pytest.mark.parametrize("at_once", [100_000, 3])
+def test_equal_rows_are_taken_as_the_budget_needs(spark, monkeypatch, at_once):
+    monkeypatch.setattr(mixing, "ROWS_AT_ONCE", at_once)
+    rows = [(1, "ten words " * 5, "a", 7)] * 100 + [(i, "w " * (i % 30), "b", 8) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, key int").repartition(4)
+    counts = mixing.mixing_counts(docs)
+    for row in counts.groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), F.max("size").alias("most")).collect():
+        assert abs(row.taken - row.target) <= row.most / 2 + 1
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert mixed.agg(F.sum(mixing.word_count("text"))).first() == counts.agg(F.sum("taken")).first()
+
+
 def test_empty_and_wordless_tables(spark, docs):
     assert mixing.mixing_counts(docs.limit(0)).count() == 0
     rows = mixing.mixing_counts(spark.createDataFrame([(1, None, "a"), (2, " ", None)], "doc_id bigint, text string, source string")).collect()

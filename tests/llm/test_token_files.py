@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_texts import tables
 from hypothesis import given
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tweetflow.llm import token_files as tf
+from tweetflow.llm.words import slices
 from tweetflow.session import work_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -55,6 +57,28 @@ def test_stored_texts_and_special_ones(spark):
     assert [tuple(r)[1:] for r in rows] == [(s, n, zlib.crc32(b)) for s, n, b in expected(texts)]
 
 
+def test_words_are_the_same_however_few_are_remembered(texts, monkeypatch):
+    monkeypatch.setattr(tf, "KNOWN_WORDS", 50)
+    encoder = tf.WordEncoder(TOKENIZER)
+    some = [*texts[:40], "x" * 65, "X" * 65 + ",", "A.b,c. ,", "<|", "The<|THE", ".a", "a", ",b"]
+    for _ in range(3):
+        for part in (some[:30], some[30:]):
+            (one,) = slices(pa.array(part, pa.string()))
+            ids, lengths = encoder(one, 2)
+            rows = [(n, t.tobytes()) for n, t in zip(lengths, np.split(ids, np.cumsum(lengths)[:-1]), strict=True)]
+            assert rows == [r[1:] for r in expected(part)]
+
+
+def test_rows_with_one_id_are_written_in_the_same_order(spark, texts):
+    rows = [(i % 2 or None, t) for i, t in enumerate(texts)]
+    starts = []
+    for parts in (2, 5):
+        path = work_dir(spark, "tokens-test")
+        tf.write_token_files(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(parts), path, TOKENIZER)
+        starts.append(sorted((r.start, r.doc_id, r.ids) for r in tf.read_token_files(spark, path).collect()))
+    assert starts[0] == starts[1] and len(starts[0]) == len(texts)
+
+
 def test_no_documents(spark, docs):
     path = work_dir(spark, "tokens-test")
     tf.write_token_files(docs.limit(0), path, TOKENIZER)
