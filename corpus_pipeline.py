@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetflow.llm import decontaminate, mixing, quality, simhash, token_files
@@ -21,30 +21,36 @@ from tweetflow.sources.archive import read_table
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = quality.judged(docs.withColumn("_row", F.struct(*docs.columns)), read_table(spark, tables_dir, "labels"))
-    return judged.where("quality.kept").select("_row.*")
+    judged = quality.judged(docs.select("doc_id", "text", _whole(docs)), read_table(spark, tables_dir, "labels"))
+    return judged.where("quality.kept").select("document.*")
+
+
+def _whole(docs: DataFrame) -> Column:
+    """All columns of a row as one, ``document``, so that no name of theirs clashes with an added one."""
+    return F.struct(*docs.columns).alias("document")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number ``_row`` of its own for each row; written out, so that the numbers stay."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """``(number, document)`` for each row; written out, so that the numbers stay."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("number"), _whole(docs)), "numbered")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each near-duplicate group: one with the smallest id, or without any if none has one."""
     rows = _numbered(docs)
-    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    first = groups.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    groups = simhash.near_duplicates(rows.select(F.col("number").alias("doc_id"), "document.text"))
+    ids = rows.select("number", "document.doc_id")
+    groups = groups.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "number")
+    first = groups.groupBy("component_id").agg(F.min(order)["number"].alias("number")).select("number")
+    return rows.join(first, "number", "left_semi").select("document.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     rows = _numbered(docs)
-    hits = decontaminate.benchmark_hits(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
-    return rows.join(hits.where("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    hits = decontaminate.benchmark_hits(rows.select(F.col("number").alias("doc_id"), "document.text"), read_table(spark, tables_dir, "benchmark"))
+    return rows.join(hits.where("contaminated").select(F.col("doc_id").alias("number")), "number", "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
