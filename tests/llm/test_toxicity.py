@@ -5,10 +5,12 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from corpus_texts import tables
 from pyspark.sql import functions as F
 
 from tweetflow.llm import toxicity
+from tweetflow.llm.words import LETTER_OR_DIGIT, slices
 
 
 def test_pairs_are_learned_that_single_weights_miss():
@@ -22,6 +24,27 @@ def test_pairs_are_learned_that_single_weights_miss():
     assert ((total > 0) == labels).mean() > 0.97
 
 
+def test_pairs_of_words_that_mean_nothing_alone(spark):
+    rng = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(40)]
+    sets = [rng.choice(40, 12, replace=False) for _ in range(4000)]
+    rows = [(i, " ".join(words[j] for j in s), int((0 in s) == (1 in s))) for i, s in enumerate(sets)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    machine = toxicity.fit_on(docs, docs.selectExpr("doc_id", "label AS toxic"))
+    scored = toxicity.toxicity_scores(docs, machine).join(docs, "doc_id").where("held_out").collect()
+    assert np.mean([(r.score > 0.5) == r.label for r in scored]) > 0.95
+    for r in scored[:50]:  # the same scores by a plain sum over pairs
+        at = [i for i, t in enumerate(machine.terms) if int(t) in hashes_of(r.text)]
+        total = machine.bias + sum(machine.weights[i] for i in at)
+        total += sum(machine.factors[i] @ machine.factors[j] for i in at for j in at if i < j)
+        assert abs(r.score - 1 / (1 + np.exp(-total))) < 1e-6
+
+
+def hashes_of(text):
+    (one,) = slices(pa.array([text]))
+    return set(one.runs(LETTER_OR_DIGIT, lower=True).hashes().tolist())
+
+
 def test_held_out_accuracy(spark):
     docs, labels = (spark.read.parquet(f"{tables('sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
     scores = toxicity.toxicity_scores(docs, toxicity.fit_on(docs, labels))

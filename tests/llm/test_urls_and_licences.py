@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
 import re
 import textwrap
 
 from corpus_texts import tables
 
+from pyspark.sql import functions as F
+
 from tweetflow.llm import licences, urls
 from tweetflow.llm.known_licences import MIT, TEXTS
 
@@ -37,10 +41,26 @@ def test_rules_and_aliases(spark):
 def test_spellings_of_one_address_are_aliases(spark):
     pages = ["http://a.net/es", "https://www.a.net/es/?x=1", "http://b.org/1", "http://b.org/4", "http://b.org/to/http://a.net/es/2", "none", None]
     table = spark.createDataFrame(list(enumerate(pages)), "page_id bigint, url string")
-    rows = urls.url_verdicts(table, urls.address_links(table)).orderBy("page_id").collect()
+    rows = urls.url_verdicts(table, urls.declared_links(table.withColumn("html", F.lit("")))).orderBy("page_id").collect()
     assert [r.verdict for r in rows] == ["block", "block", *["allow"] * 5]
 
 
+def test_a_declared_link_leaves_other_queries_alone(spark):
+    rows = [(1, "http://shop.org/item?id=1", '<link rel="canonical" href="http://x.net/es/a">'), (2, "http://shop.org/item?id=2", None), (3, "http://shop.org/item?id=1", "")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = urls.url_verdicts(pages, urls.declared_links(pages)).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow", 3: "block"}
+
+
+def test_relative_and_long_targets(spark):
+    base, long = "https://a.org/b/c?d=/e#f", "x" * 5000
+    targets = ["/p?q", "p", "../p/./q#r", "../../../p", "?q=1", "#s", "//n.org/p", "http://n.org", "mailto:x", f"/{long}"]
+    rows = [(i, base, f'<link data-x="{long}" rel=canonical href="{t}">') for i, t in enumerate(targets)]
+    pages = spark.createDataFrame([*rows, (99, "http://a.org", '<link rel=canonical href="p">')], "page_id bigint, url string, html string")
+    expected = {urljoin(base, t) for t in targets} - {"mailto:x"} | {"http://a.org/p"}
+    assert {r.target for r in urls.declared_links(pages).collect()} == expected
+
+
 def test_links_in_html(spark):
     html = """<LINK href='http://a/1' rel=canonical><link rel="icon" href="http://a/2"><meta http-equiv="refresh" content="0; url=http://a/3"><link rel="canonical" href="/local">"""
     pages = spark.createDataFrame([("u", html), ("v", None), ("w", "")], "url string, html string")

@@ -71,7 +71,7 @@ def licences_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on every page's url, also by its other spellings and the links its html declares."""
     pages = read_table(spark, tables_dir, "pages")
-    return urls.url_verdicts(pages, urls.declared_links(pages).unionByName(urls.address_links(pages)))
+    return urls.url_verdicts(pages, urls.declared_links(pages))
 
 
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,10 @@ TOXIC_FROM = 0.7
 # The model's size: terms most clearly tied to the label, and numbers per term.
 TERMS = 1024
 FACTORS = 4
+# Of so many other frequent terms, those are added that matter in pairs: pairs whose meeting goes
+# with the label by at least so many standard errors.
+FREQUENT_TERMS = 512
+CLEAR_PAIR = 10.0
 
 _STEPS = 300
 _RATE = 0.05
@@ -68,8 +72,8 @@ def _terms(column: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(terms, pa.list_(pa.int64())), pa.array(sketches, pa.int64())], ["terms", "sketch"])
 
 
-def _clearest_terms(sample: DataFrame, n: int, toxic: int) -> np.ndarray:
-    """Up to ``TERMS`` terms whose log odds between the classes are surest to differ from 0.
+def _frequent_terms(sample: DataFrame, n: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``TERMS`` terms whose log odds between the classes are surest to differ from 0, and the most frequent others.
 
     ``sample`` has ``_toxic`` and distinct ``terms`` for each of its ``n`` texts, ``toxic`` of them toxic.
     """
@@ -78,9 +82,35 @@ def _clearest_terms(sample: DataFrame, n: int, toxic: int) -> np.ndarray:
     )
     a, b = F.col("in_toxic"), F.col("in_clean")
     odds = F.log(a / (toxic + 1 - a)) - F.log(b / (n - toxic + 1 - b))
-    sure = counts.where(a + b > 8).select("term", (F.abs(odds) / F.sqrt(1 / a + 1 / b)).alias("sure")).where("sure > 4")
-    best = sure.orderBy(F.desc("sure"), "term").limit(TERMS).collect()
-    return np.sort(np.array([r.term for r in best], dtype=np.int64).view(np.uint64))
+    rated = counts.where(a + b > 8).select("term", (F.abs(odds) / F.sqrt(1 / a + 1 / b)).alias("sure"), (a + b).alias("texts"))
+    clear = rated.where("sure > 4").orderBy(F.desc("sure"), "term").limit(TERMS)
+    others = rated.where("sure <= 4").orderBy(F.desc("texts"), "term").limit(FREQUENT_TERMS)
+    clear, others = (np.array([r.term for r in rows.collect()], dtype=np.int64).view(np.uint64) for rows in (clear, others))
+    return np.sort(clear), np.sort(others)
+
+
+def _presence(terms: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """A row per text, with 1 for each of the sorted hashes ``chosen`` that it holds."""
+    of_text = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+    every = np.concatenate([*terms, np.zeros(0, dtype=np.int64)]).astype(np.int64).view(np.uint64)
+    place = np.minimum(np.searchsorted(chosen, every), len(chosen) - 1)
+    known = chosen[place] == every
+    x = np.zeros((len(terms), len(chosen)), dtype=np.float32)
+    x[of_text[known], place[known]] = 1
+    return x
+
+
+def _paired(terms: list[np.ndarray], labels: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Those of the terms ``others`` that matter together with another one of them."""
+    if not len(others) or not 0 < labels.sum() < len(labels):
+        return others[:0]
+    x = _presence(terms, others)
+    x, y = x - x.mean(axis=0), labels - labels.mean()
+    together = x.T @ (x * y[:, None].astype(np.float32)) / np.sqrt(len(y) * y.var())
+    spread = x.std(axis=0) + 1e-9
+    together /= spread[:, None] * spread
+    np.fill_diagonal(together, 0)
+    return others[np.abs(together).max(axis=0) >= CLEAR_PAIR]
 
 
 def fit(terms: list[np.ndarray], labels: np.ndarray, chosen: np.ndarray) -> Machine:
@@ -89,16 +119,10 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, chosen: np.ndarray) -> Mach
     Other terms are ignored.  The result is the same on every run.
     """
     labels = labels.astype(np.float32)  # single precision throughout: mixed products would copy the table
-    of_text = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-    every = np.concatenate([*terms, np.zeros(0, dtype=np.int64)]).astype(np.int64).view(np.uint64)
     share = (labels.sum() + 1) / (len(labels) + 2)
     if not len(chosen):
         return Machine(np.zeros(1, dtype=np.uint64), float(np.log(share / (1 - share))), np.zeros(1), np.zeros((1, FACTORS)))
-    place = np.minimum(np.searchsorted(chosen, every), len(chosen) - 1)
-    known = chosen[place] == every
-    x = np.zeros((len(terms), len(chosen)), dtype=np.float32)
-    x[of_text[known], place[known]] = 1
-    del every, of_text, place, known
+    x = _presence(terms, chosen)
 
     values = [np.array([np.log(share / (1 - share))]), np.zeros(len(chosen)), np.random.default_rng(1).normal(0, 0.05, (len(chosen), FACTORS))]
     values = [v.astype(np.float32) for v in values]
@@ -136,11 +160,12 @@ def fit_on(docs: DataFrame, labels: DataFrame) -> Machine:
     first = found.groupBy("t.sketch").agg(F.min(F.struct("doc_id", "_toxic", "t.terms")).alias("first"))
     sample = stored(first.select("first.*"), "sample")
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("_toxic"), F.lit(0))).first()
-    chosen = _clearest_terms(sample, n, toxic)
-    # Only the chosen terms of the sample reach the driver.
-    known = F.array_intersect("terms", F.lit(chosen.view(np.int64).tolist()).cast("array<bigint>"))
-    rows = sample.orderBy("doc_id", "_toxic", "terms").select("_toxic", known.alias("terms")).collect()
-    return fit([np.array(r.terms, dtype=np.int64) for r in rows], np.array([r["_toxic"] for r in rows]), chosen)
+    clear, others = _frequent_terms(sample, n, toxic)
+    # Only these terms of the sample reach the driver.
+    wanted = F.lit(np.r_[clear, others].view(np.int64).tolist()).cast("array<bigint>")
+    rows = sample.orderBy("doc_id", "_toxic", "terms").select("_toxic", F.array_intersect("terms", wanted).alias("terms")).collect()
+    terms, toxic = [np.array(r.terms, dtype=np.int64) for r in rows], np.array([r["_toxic"] for r in rows])
+    return fit(terms, toxic, np.sort(np.r_[clear, _paired(terms, toxic, others)]))
 
 
 def toxicity_scores(docs: DataFrame, machine: Machine) -> DataFrame:
