@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tweetflow.functions.export import bigram_report_line, export_json, leaderboard_report_line
 from tweetflow.operators import bigrams as bg
-from tweetflow.operators import filters, graph, hashtags, influence, ingest, langid, quality, sketches, tables, threads
+from tweetflow.operators import activity, filters, graph, hashtags, influence, ingest, langid, quality, sketches, tables, threads
 from tweetflow.operators import retweets as rt
 from tweetflow.plans import incremental, jobs, reports
 from tweetflow.schema import BASIC_COLUMNS, BASIC_EXPORT_KEYS, BASIC_EXPORT_SCHEMA, EXTENDED_COLUMNS, EXTENDED_EXPORT_KEYS
@@ -417,6 +417,16 @@ def language_counts_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.language_counts_by_kind(_extended(spark, tables_dir))
 
 
+def author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every author's bursts of activity, with pauses of 30 minutes or more between them."""
+    return activity.author_sessions(_extended(spark, tables_dir))
+
+
+def author_followers_at_retweet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every retweet, the follower count that the credited author had last shown before it."""
+    return activity.followers_at_retweet(_extended(spark, tables_dir, keep=["shard", "line_no"]))
+
+
 # --------------------------------------------------------------------------- approximate
 
 
