@@ -34,10 +34,10 @@ def _complete_versions(spark: SparkSession, store: str) -> list[int]:
 
 
 def read_counts(spark: SparkSession, store: str) -> DataFrame:
-    """The newest complete count table of a store (w1, w2, n)."""
+    """The newest complete count table of a store (w1, w2, n); no rows before the first merge."""
     versions = _complete_versions(spark, store)
     if not versions:
-        raise FileNotFoundError(f"no complete version in {store}")
+        return spark.createDataFrame([], "w1 string, w2 string, n bigint")
     return spark.read.parquet(f"{store}/counts/version={versions[-1]}")
 
 

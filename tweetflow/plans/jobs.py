@@ -17,6 +17,7 @@ from tweetflow.operators.tables import merge_into_archive
 from tweetflow.schema import BASIC_EXPORT_KEYS, EXTENDED_COLUMNS
 from tweetflow.session import work_dir
 from tweetflow.sources import sinks
+from tweetflow.sources.archive import read_text_archive
 
 
 def language_filter(lines: DataFrame, lang: str) -> DataFrame:
@@ -29,6 +30,18 @@ def language_filter_job(lines: DataFrame, lang: str, output_path: str, single_fi
     sinks.write_json_lines(language_filter(lines, lang), output_path, BASIC_EXPORT_KEYS, single_file)
 
 
+def language_filter_texts_job(spark: SparkSession, paths: str | list[str], lang: str, output_path: str) -> DataFrame:
+    """Export the valid tweets of one language straight from raw text files, gzipped or not.
+
+    Writes the same single JSON-lines file as :func:`language_filter_job`, and returns the tweets with
+    the file (``shard``) and ``line_no`` that each came from.  The files are parsed once.
+    """
+    lines = read_text_archive(spark, paths)
+    tweets = in_language(basic_rows(parse_lines(lines, rules="basic"), keep=["shard", "line_no"]), lang).checkpoint()
+    sinks.write_json_lines(tweets, output_path, BASIC_EXPORT_KEYS, single_file=True)
+    return tweets
+
+
 def export_languages_job(lines: DataFrame, lang_codes: DataFrame, output_path: str) -> None:
     """Export valid tweets of every exported language code into ``language=<code>`` folders.
 
@@ -144,6 +157,7 @@ def merge_archive_job(archive: DataFrame, lines: DataFrame, run_time, output_pat
 __all__ = [
     "language_filter",
     "language_filter_job",
+    "language_filter_texts_job",
     "export_languages_job",
     "top_bigrams",
     "top_bigrams_job",

@@ -96,6 +96,11 @@ ARCHIVE_SCHEMA = T.StructType(
     ]
 )
 
+EXTENDED_SCHEMA = T.StructType(ARCHIVE_SCHEMA.fields[:-1])
+
+# The typed table of extended tweets with the shard and line that each came from.
+INGESTED_SCHEMA = T.StructType([*LINES_SCHEMA.fields[:2], *EXTENDED_SCHEMA.fields])
+
 # Export key names, in output order, for the basic and the extended tweet.
 BASIC_EXPORT_KEYS = [
     ("tweetId", "tweet_id"),

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tweetflow.session import checkpoint_dir
 
@@ -28,6 +29,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Parquet written by a job, which may have had nothing to write yet: then there are no rows."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def split_shard_list(shards: str | Iterable[str] | None) -> list[str]:
     """Shard names or prefixes from a comma-separated string or an iterable, repeats removed."""
     if shards is None:

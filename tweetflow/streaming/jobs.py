@@ -28,6 +28,7 @@ from tweetflow.operators import ingest
 from tweetflow.operators.filters import in_language, originals
 from tweetflow.operators.tables import latest_rows
 from tweetflow.schema import ARCHIVE_COLUMNS, BASIC_EXPORT_KEYS, EXTENDED_COLUMNS, LINES_SCHEMA
+from tweetflow.sources.archive import read_written
 
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -84,7 +85,9 @@ def _aggregate_stream(counts: DataFrame, output_dir: str, checkpoint: str, trigg
 
 def read_latest(spark: SparkSession, output_dir: str, keys: list[str], value_columns: list[str]) -> DataFrame:
     """The current value of every key from a changelog written by a running aggregate."""
-    log = spark.read.parquet(output_dir)
+    types = {"language": "string", "w1": "string", "w2": "string"}  # all others are whole numbers
+    columns = [f"{c} {types.get(c, 'bigint')}" for c in (*keys, *value_columns, "batch_id")]
+    log = read_written(spark, output_dir, ", ".join(columns))
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in value_columns]), F.col("batch_id")).alias("v")
     )
@@ -133,8 +136,8 @@ def top_bigrams_stream(lines: DataFrame, lang: str, output_dir: str, checkpoint:
 
 
 def read_last_batch(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The rows written by the newest batch of a per-batch result folder."""
-    log = spark.read.parquet(output_dir)
+    """The ranked bigrams written by the newest batch of :func:`top_bigrams_stream`."""
+    log = read_written(spark, output_dir, "rank int, w1 string, w2 string, n bigint, batch_id bigint")
     newest = log.agg(F.max("batch_id").alias("batch_id"))
     return log.join(newest, "batch_id", "left_semi").drop("batch_id")
 
@@ -248,14 +251,15 @@ def upsert_stream(lines: DataFrame, initial_archive: DataFrame, output_dir: str,
     Within a batch the last line of an id (by shard, then line) wins; the batch's rows get
     ``ingested_at`` = the time the batch is written, later than anything stored, so they
     replace the stored rows of their ids.  A replayed batch rebuilds its own version from
-    the version before it.
+    the version before it.  The first version, -1, is the cleaned starting archive.
     """
     spark = lines.sparkSession
+    if not _versions(spark, output_dir):
+        latest_rows(initial_archive).select(*ARCHIVE_COLUMNS).write.mode("overwrite").parquet(f"{output_dir}/version=-1")
     tweets = ingest.extended_rows(ingest.parse_lines(lines), keep=["shard", "line_no"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, output_dir) if v < batch_id]
-        base = spark.read.parquet(f"{output_dir}/version={earlier[-1]}") if earlier else latest_rows(initial_archive)
+        base = read_archive_version(spark, output_dir, max(v for v in _versions(spark, output_dir) if v < batch_id))
         last = batch.groupBy("tweet_id").agg(
             F.max_by(F.struct(*[c for c in EXTENDED_COLUMNS if c != "tweet_id"]), F.struct("shard", "line_no")).alias("r")
         )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tweetflow.operators.ingest import extended_rows, parse_lines
-from tweetflow.schema import EXTENDED_COLUMNS
-from tweetflow.sources.archive import number_lines
+from tweetflow.schema import INGESTED_SCHEMA
+from tweetflow.sources.archive import number_lines, read_written
 
 
 def read_text_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -37,4 +37,4 @@ def ingest_text_stream(lines: DataFrame, output_dir: str, checkpoint: str, trigg
 
 def read_ingested_texts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The typed table that :func:`ingest_text_stream` has written so far."""
-    return spark.read.parquet(output_dir).select("shard", "line_no", *EXTENDED_COLUMNS)
+    return read_written(spark, output_dir, INGESTED_SCHEMA)
