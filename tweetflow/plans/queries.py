@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tweetflow.functions.export import bigram_report_line, export_json, leaderboard_report_line
 from tweetflow.operators import bigrams as bg
-from tweetflow.operators import activity, filters, graph, hashtags, influence, ingest, langid, quality, sketches, tables, threads
+from tweetflow.operators import activity, cores, filters, graph, hashtags, influence, ingest, langid, quality, sketches, tables, threads
 from tweetflow.operators import retweets as rt
 from tweetflow.plans import incremental, jobs, reports
 from tweetflow.schema import BASIC_COLUMNS, BASIC_EXPORT_KEYS, BASIC_EXPORT_SCHEMA, EXTENDED_COLUMNS, EXTENDED_EXPORT_KEYS
@@ -473,6 +473,11 @@ def retweet_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return influence.retweet_influence(links.checkpoint())
 
 
+def retweet_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How densely linked a group every user of the retweet network belongs to."""
+    return cores.retweet_cores(_extended(spark, tables_dir).select("user_id", "is_retweet", "retweeted_user_id").checkpoint())
+
+
 def conversation_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every tweet, the start of its thread of replies, its depth there and the thread's size."""
     parsed = ingest.parse_lines(read_lines(spark, tables_dir), integers={"reply_to": "in_reply_to_status_id"})
