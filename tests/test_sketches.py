@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from frames import tables
 
-from tweetflow.plans import queries
+from tweetflow.plans import incremental, queries
+from tweetflow.session import work_dir
+from tweetflow.sources.archive import read_lines
 
 
 def _within(estimate, exact):
@@ -61,3 +63,18 @@ def test_approx_top_authors(spark):
         for r in queries.approx_most_retweeted_authors(spark, folder).collect()
     }
     _check_heavy_hitters(est, exact, sum(exact.values()))
+
+
+def test_audience_grows_the_same_however_shards_arrive(spark):
+    lines = read_lines(spark, tables("sf0.01"))
+    names = sorted(r.shard for r in lines.select("shard").distinct().collect())
+    store = work_dir(spark, "audience-test")
+    for part in (names[1::2], names[1::2], names[::2], names):  # smaller names come later, and some again
+        incremental.summarise_new_shards(spark, lines.where(lines.shard.isin(part)), store)
+    assert incremental.summarise_new_shards(spark, lines, store) == 0
+    found = {(r.shard, r.language): r.authors_estimate for r in incremental.audience_growth(spark, store).collect()}
+    seen, exact = {}, {}
+    for r in queries.ingest_extended_table(spark, tables("sf0.01")).select("shard", "language", "user_id").orderBy("shard").collect():
+        seen.setdefault(r.language, set()).add(r.user_id)
+        exact[r.shard, r.language] = len(seen[r.language])
+    assert found.keys() == exact.keys() and all(_within(found[k], exact[k]) for k in exact)

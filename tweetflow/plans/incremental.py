@@ -1,6 +1,6 @@
-"""A stored bigram count table kept current by merging in newly arrived shards only.
+"""Stored results kept current by reading newly arrived shards only: bigram counts and audiences.
 
-The store is a folder with numbered versions.  Version n holds the full count table
+The bigram store is a folder with numbered versions.  Version n holds the full count table
 (``counts/version=n``) and the list of shards merged into it (``shards/version=n``); the
 shard list is written last and marks the version as complete.  A run reads the newest
 complete version, counts only the lines of shards not yet merged, adds those counts to
@@ -11,13 +11,17 @@ that the next run simply rebuilds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tweetflow.operators import bigrams as bg
 from tweetflow.operators.filters import originals
 from tweetflow.operators.ingest import extended_rows, parse_lines
 
+# Two to this power are the cells of an author sketch.
+SKETCH_SIZE = 14
+_SUMMARY = "shard string, language string, authors binary"
+
 
 def _complete_versions(spark: SparkSession, store: str) -> list[int]:
     jvm = spark.sparkContext._jvm
@@ -67,3 +71,38 @@ def merge_new_shards(spark: SparkSession, lines: DataFrame, lang: str, store: st
     )
     merged.unionByName(new_shards).write.mode("overwrite").parquet(f"{store}/shards/version={version}")
     return version
+
+
+def summarise_new_shards(spark: SparkSession, lines: DataFrame, store: str) -> int:
+    """Store a sketch of each language's authors for every shard of ``lines`` that has none yet.
+
+    A run writes one new folder, ``shards/version=<n>``, which counts once it is complete.  Shards
+    without any valid tweet are recorded too.  Returns the number of shards read: a filter on their
+    names reaches the scan.
+    """
+    known = _summaries(spark, store).select("shard").distinct()
+    names = [row.shard for row in lines.select("shard").distinct().join(known, "shard", "left_anti").collect()]
+    if names:
+        fresh = lines.where(F.col("shard").isin(names))
+        authors = extended_rows(parse_lines(fresh), keep=["shard"]).groupBy("shard", "language")
+        sketches = authors.agg(F.hll_sketch_agg("user_id", F.lit(SKETCH_SIZE)).alias("authors"))
+        read = spark.createDataFrame([(name, None, None) for name in names], _SUMMARY)
+        version = max(_complete_versions(spark, store), default=-1) + 1
+        sketches.unionByName(read).write.mode("overwrite").parquet(f"{store}/shards/version={version}")
+    return len(names)
+
+
+def _summaries(spark: SparkSession, store: str) -> DataFrame:
+    paths = [f"{store}/shards/version={version}" for version in _complete_versions(spark, store)]
+    return spark.read.schema(_SUMMARY).parquet(*paths) if paths else spark.createDataFrame([], _SUMMARY)
+
+
+def audience_growth(spark: SparkSession, store: str) -> DataFrame:
+    """``(shard, language, authors_estimate)``: authors up to and with each shard, in the order of shard names.
+
+    Reads the stored sketches only.  An author seen in several shards counts once; the standard
+    error is below 1%.
+    """
+    upto = Window.partitionBy("language").orderBy("shard")
+    together = F.hll_union_agg("authors").over(upto)
+    return _summaries(spark, store).where("language IS NOT NULL").select("shard", "language", F.hll_sketch_estimate(together).alias("authors_estimate"))

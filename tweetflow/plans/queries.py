@@ -226,6 +226,13 @@ def incremental_bigram_counts(spark: SparkSession, tables_dir: str, lang: str =
     return incremental.read_counts(spark, store)
 
 
+def incremental_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each language's audience grows from shard to shard, from one stored sketch per shard."""
+    store = work_dir(spark, "audience-store")
+    incremental.summarise_new_shards(spark, read_lines(spark, tables_dir), store)
+    return incremental.audience_growth(spark, store)
+
+
 def top_bigrams_clean(spark: SparkSession, tables_dir: str, lang: str = "es", k: int = 10) -> DataFrame:
     """Top bigrams with the clean token rule."""
     return bg.top_bigrams(_originals(spark, tables_dir, lang), k, mode="clean")
