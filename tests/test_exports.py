@@ -70,14 +70,14 @@ def test_every_export_line_parses_back_to_its_row(spark):
 def test_language_export_writes_one_file_and_refuses_existing_folder(spark, out_dir):
     lines = lines_frame(spark, [_tweet_line("a", "es"), _tweet_line("b", "ES"), _tweet_line("c", "es", 2)])
     path = os.path.join(out_dir, "es")
-    jobs.language_filter_job(lines, "es", path)
+    jobs.language_filter_job(lines, "es", path, single_file=True)
     parts = glob.glob(os.path.join(path, "part-*"))
     assert len(parts) == 1
     with open(parts[0], encoding="utf-8") as f:
         texts = sorted(json.loads(line)["text"] for line in f)
     assert texts == ["a", "c"]
     with pytest.raises(Exception):
-        jobs.language_filter_job(lines, "es", path)
+        jobs.language_filter_job(lines, "es", path, single_file=True)
 
 
 def test_reports_keep_rank_order(spark, out_dir):

@@ -38,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("lang")
     p.add_argument("output")
     p.add_argument("input")
-    p.add_argument("--parallel", action="store_true", help="write one file per task instead of one file")
+    p.add_argument("--single-file", action="store_true", help="write one file instead of one per task")
 
     p = sub.add_parser("top-bigrams", help="most frequent word pairs in original tweets of one language")
     p.add_argument("lang")
@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> fl
     start = time.perf_counter()
     lines = _lines(spark, args.input, args.table)
     if args.command == "language-filter":
-        jobs.language_filter_job(lines, args.lang, args.output, single_file=not args.parallel)
+        jobs.language_filter_job(lines, args.lang, args.output, single_file=args.single_file)
     elif args.command == "top-bigrams":
         ranked = jobs.top_bigrams(lines, args.lang, args.k, args.mode)
         sinks.write_bigram_report(ranked, args.output)

@@ -25,15 +25,18 @@ def language_filter(lines: DataFrame, lang: str) -> DataFrame:
     return in_language(basic_rows(parse_lines(lines, rules="basic")), lang)
 
 
-def language_filter_job(lines: DataFrame, lang: str, output_path: str, single_file: bool = True) -> None:
-    """Export the valid tweets of one language as JSON lines (one part file by default)."""
+def language_filter_job(lines: DataFrame, lang: str, output_path: str, single_file: bool = False) -> None:
+    """Export the valid tweets of one language as JSON lines.
+
+    Every task writes its own part file; ``single_file`` passes all rows to one task, for small exports.
+    """
     sinks.write_json_lines(language_filter(lines, lang), output_path, BASIC_EXPORT_KEYS, single_file)
 
 
 def language_filter_texts_job(spark: SparkSession, paths: str | list[str], lang: str, output_path: str) -> DataFrame:
     """Export the valid tweets of one language straight from raw text files, gzipped or not.
 
-    Writes the same single JSON-lines file as :func:`language_filter_job`, and returns the tweets with
+    Writes one JSON-lines file in the format of :func:`language_filter_job`, and returns the tweets with
     the file (``shard``) and ``line_no`` that each came from.  The files are parsed once.
     """
     lines = read_text_archive(spark, paths)

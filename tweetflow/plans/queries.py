@@ -140,7 +140,7 @@ def language_tweet_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_filter_export(spark: SparkSession, tables_dir: str, lang: str = "es") -> DataFrame:
     """Export one language as a single JSON-lines file; return the file's rows."""
     out = work_dir(spark, f"language-{lang}")
-    jobs.language_filter_job(read_lines(spark, tables_dir), lang, out)
+    jobs.language_filter_job(read_lines(spark, tables_dir), lang, out, single_file=True)
     return _from_export_json(spark.read.schema(BASIC_EXPORT_SCHEMA).json(out))
 
 
