@@ -54,6 +54,26 @@ def json_string(raw: Column, line: Column, path: str) -> Column:
     return F.when(~raw.rlike(_MAYBE_NOT_STRING), raw).when(~other, raw)
 
 
+def with_leaves(schema: T.StructType, paths: list[str]) -> T.StructType:
+    """``schema`` with a string leaf at each of ``paths``, such as ``retweeted_status.text``."""
+    fields = {f.name: f.dataType for f in schema}
+    for path in paths:
+        name, _, rest = path.partition(".")
+        inner = fields.get(name)
+        if rest:
+            fields[name] = with_leaves(inner if isinstance(inner, T.StructType) else T.StructType(), [rest])
+        else:
+            fields.setdefault(name, T.StringType())
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+
+
+def at_path(parsed: Column, path: str) -> Column:
+    """The value at ``path`` of a parsed object; NULL where any step is missing."""
+    for name in path.split("."):
+        parsed = parsed[name]
+    return parsed
+
+
 def has_top_level_key(line: Column, key: str, parsed_value: Column) -> Column:
     """True when the JSON object in ``line`` has ``key`` at top level, whatever its value.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetflow.functions.text import bigram_pairs, normalize_tokens, tokenize
+from tweetflow.session import checkpoint_dir
 
 
 def with_tokens(tweets: DataFrame, text_column: str = "text") -> DataFrame:
@@ -105,3 +106,31 @@ def hour_start(timestamp_ms_column: str = "timestamp_ms"):
     """
     ms = F.col(timestamp_ms_column)
     return F.when(ms.between(*TIMESTAMP_RANGE_MS), F.timestamp_millis(ms - F.pmod(ms, F.lit(3_600_000))))
+
+
+def collocations(counts: DataFrame) -> DataFrame:
+    """Every pair of ``counts`` (w1, w2, n) with how far it exceeds what chance would give.
+
+    ``first_n`` and ``second_n`` count the pairs that begin with w1 and end with w2.  ``score`` is the
+    log-likelihood ratio of the pair against independent words, negative for pairs that are
+    rarer than by chance.
+    """
+    checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint()
+    roles = [F.struct(F.col(w).alias("word"), F.when(F.lit(w == "w1"), F.col("n")).alias("first_n"), F.when(F.lit(w == "w2"), F.col("n")).alias("second_n")) for w in ("w1", "w2")]
+    # One row per word, stored: joined with it, the pairs of a very frequent word can be split over tasks.
+    words = counts.select(F.inline(F.array(*roles))).groupBy("word").agg(F.sum("first_n").alias("first_n"), F.sum("second_n").alias("second_n")).checkpoint()
+    total = F.lit(float(counts.agg(F.sum("n")).first()[0] or 0))
+    scored = counts.join(words.select(F.col("word").alias("w1"), "first_n"), "w1").join(words.select(F.col("word").alias("w2"), "second_n"), "w2")
+    n, first, second = (F.col(c).cast("double") for c in ("n", "first_n", "second_n"))
+    # All four cells differ from their expected values by the same amount.
+    excess = n - first * second / total
+    cells = [
+        (n, first * second, excess),
+        (first - n, first * (total - second), -excess),
+        (second - n, (total - first) * second, -excess),
+        (total - first - second + n, (total - first) * (total - second), excess),
+    ]
+    terms = [F.when(seen > 0, seen * F.log1p(more * total / expected)).otherwise(0.0) for seen, expected, more in cells]
+    ratio = 2 * (terms[0] + terms[1] + terms[2] + terms[3])
+    return scored.select("w1", "w2", "n", "first_n", "second_n", F.when(excess < 0, -ratio).otherwise(ratio).alias("score"))

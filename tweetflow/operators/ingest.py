@@ -18,9 +18,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tweetflow.functions.json_fields import has_top_level_key, json_integer, json_string, parse_object
+from tweetflow.functions.json_fields import at_path, has_top_level_key, json_integer, json_string, parse_object, with_leaves
 from tweetflow.schema import BASIC_COLUMNS, EXTENDED_COLUMNS, READ_OPTIONS, READ_SCHEMA
 
 FLATTENED_COLUMNS = [
@@ -37,7 +36,9 @@ FLATTENED_COLUMNS = [
 ]
 
 
-def parse_lines(lines: DataFrame, rules: str = "extended", integers: dict[str, str] | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, rules: str = "extended", integers: dict[str, str] | None = None, strings: dict[str, str] | None = None
+) -> DataFrame:
     """Every line with its typed fields and validity flags; no line is dropped.
 
     Keeps all input columns and adds: tweet_id, text, user_id, user_name,
@@ -45,13 +46,14 @@ def parse_lines(lines: DataFrame, rules: str = "extended", integers: dict[str, s
     retweeted_user_id (NULL wherever the value is absent or of the wrong kind), and the
     flags is_object, retweet_ok, valid_basic, valid_extended.  With ``rules="basic"``
     only the six basic fields, is_object and valid_basic are computed, which spares the
-    checks the basic rules do not need.  ``integers`` names further columns and the top-level
-    keys whose integer values they hold, such as ``{"reply_to": "in_reply_to_status_id"}``.
+    checks the basic rules do not need.  ``integers`` and ``strings`` name further columns and the
+    paths whose integers or strings they hold, such as ``{"reply_to": "in_reply_to_status_id"}`` or
+    ``{"copy_text": "retweeted_status.text"}``.
     """
     if rules not in ("basic", "extended"):
         raise ValueError(f"unknown rule set {rules!r}; use 'basic' or 'extended'")
-    value, integers = F.col("value"), integers or {}
-    schema = T.StructType([*READ_SCHEMA, *[T.StructField(key, T.StringType()) for key in integers.values()]])
+    value, integers, strings = F.col("value"), integers or {}, strings or {}
+    schema = with_leaves(READ_SCHEMA, [*integers.values(), *strings.values()])
     parsed = lines.select("*", F.explode(F.array(parse_object(value, schema, READ_OPTIONS))).alias("_j"))
     j = F.col("_j")
     rs = j["retweeted_status"]
@@ -69,7 +71,8 @@ def parse_lines(lines: DataFrame, rules: str = "extended", integers: dict[str, s
         field(json_string(j["user"]["name"], value, "user.name")).alias("user_name"),
         field(json_string(j["lang"], value, "lang")).alias("language"),
         field(json_integer(j["timestamp_ms"])).alias("timestamp_ms"),
-        *[field(json_integer(j[key])).alias(name) for name, key in integers.items()],
+        *[field(json_integer(at_path(j, path))).alias(name) for name, path in integers.items()],
+        *[field(json_string(at_path(j, path), value, path)).alias(name) for name, path in strings.items()],
     ]
     if rules == "extended":
         fields += [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tweetflow.functions.export import bigram_report_line, export_json, leaderboard_report_line
 from tweetflow.operators import bigrams as bg
-from tweetflow.operators import activity, cores, filters, graph, hashtags, influence, ingest, langid, quality, sketches, tables, threads
+from tweetflow.operators import activity, copies, cores, filters, graph, hashtags, influence, ingest, langid, quality, similar, sketches, tables, threads
 from tweetflow.operators import retweets as rt
 from tweetflow.plans import incremental, jobs, reports
 from tweetflow.schema import BASIC_COLUMNS, BASIC_EXPORT_KEYS, BASIC_EXPORT_SCHEMA, EXTENDED_COLUMNS, EXTENDED_EXPORT_KEYS
@@ -106,6 +106,18 @@ def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame
     return jobs.read_ingested(spark, out)[1]
 
 
+def restore_full_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole text of every valid tweet, also where the stream had cut it."""
+    return copies.full_texts(read_lines(spark, tables_dir))
+
+
+def recover_retweeted_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the tweets known only from their retweets as a typed table; return it as stored."""
+    out = work_dir(spark, "recovered-tweets")
+    sinks.write_table(copies.recovered_tweets(read_lines(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
 # --------------------------------------------------------------------------- filters
 
 
@@ -194,6 +206,11 @@ def bigram_counts(spark: SparkSession, tables_dir: str, lang: str = "es") -> Dat
     return bg.count_bigrams(bg.expand_bigrams(_originals(spark, tables_dir, lang), with_pos=False))
 
 
+def bigram_collocations(spark: SparkSession, tables_dir: str, lang: str = "es") -> DataFrame:
+    """Every bigram of one language's originals with how much more often it occurs than by chance."""
+    return bg.collocations(bigram_counts(spark, tables_dir, lang))
+
+
 def top_bigrams_report(spark: SparkSession, tables_dir: str, lang: str = "es", k: int = 10) -> DataFrame:
     """Write the ranked bigram report; return (rank, w1, w2, n)."""
     out = work_dir(spark, f"bigrams-{lang}")
@@ -485,6 +502,12 @@ def retweet_core(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cores.retweet_cores(_extended(spark, tables_dir).select("user_id", "is_retweet", "retweeted_user_id").checkpoint())
 
 
+def similar_authors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each retweeted author, the k others whose retweeters are most nearly the same users."""
+    links = filters.retweets(_extended(spark, tables_dir))
+    return similar.similar_authors(links.select(F.col("retweeted_user_id").alias("author"), F.col("user_id").alias("user")), k)
+
+
 def conversation_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every tweet, the start of its thread of replies, its depth there and the thread's size."""
     parsed = ingest.parse_lines(read_lines(spark, tables_dir), integers={"reply_to": "in_reply_to_status_id"})
