@@ -1,12 +1,8 @@
 """Stored results kept current by reading newly arrived shards only: bigram counts and audiences.
 
-The bigram store is a folder with numbered versions.  Version n holds the full count table
-(``counts/version=n``) and the list of shards merged into it (``shards/version=n``); the
-shard list is written last and marks the version as complete.  A run reads the newest
-complete version, counts only the lines of shards not yet merged, adds those counts to
-the stored ones, and writes version n + 1.  Running it again over the same shards finds
-nothing new and changes nothing, and a run stopped half-way leaves an incomplete version
-that the next run simply rebuilds.
+Each merge stores what the new shards add, and their names beside it in the same run
+(:mod:`tweetflow.sources.runs`), so both count from the same moment.  Merging the same shards again
+finds nothing new, and a merge that was stopped half-way is simply done again.
 """
 
 from __future__ import annotations
@@ -17,86 +13,59 @@ from pyspark.sql import functions as F
 from tweetflow.operators import bigrams as bg
 from tweetflow.operators.filters import originals
 from tweetflow.operators.ingest import extended_rows, parse_lines
+from tweetflow.sources import runs
 
 # Two to this power are the cells of an author sketch.
 SKETCH_SIZE = 14
 _SUMMARY = "shard string, language string, authors binary"
+_COUNTS = "shard string, w1 string, w2 string, n bigint"
 
 
-def _complete_versions(spark: SparkSession, store: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(store, "shards")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+def _new_shards(lines: DataFrame, known: DataFrame) -> list[str]:
+    """Names of the shards of ``lines`` not in ``known``; a filter on them reaches the scan."""
+    return [row.shard for row in lines.select("shard").distinct().join(known.select("shard").distinct(), "shard", "left_anti").collect()]
+
+
+def _added(rows: DataFrame) -> DataFrame:
+    """Counts of the same pair summed; rows without words name the shards read."""
+    return rows.groupBy("shard", "w1", "w2").agg(F.sum("n").alias("n"))
 
 
 def read_counts(spark: SparkSession, store: str) -> DataFrame:
-    """The newest complete count table of a store (w1, w2, n); no rows before the first merge."""
-    versions = _complete_versions(spark, store)
-    if not versions:
-        return spark.createDataFrame([], "w1 string, w2 string, n bigint")
-    return spark.read.parquet(f"{store}/counts/version={versions[-1]}")
+    """The stored count table (w1, w2, n); no rows before the first merge."""
+    return _added(runs.read_runs(spark, store, _COUNTS).where("shard IS NULL")).select("w1", "w2", "n")
 
 
 def merge_new_shards(spark: SparkSession, lines: DataFrame, lang: str, store: str) -> int:
-    """Merge the bigram counts of not-yet-merged shards of ``lines`` into the store.
+    """Add the bigram counts of those shards of ``lines`` that the store doesn't have.
 
-    Returns the version written (or the current one when nothing was new).
+    Returns the number of shards read.
     """
-    versions = _complete_versions(spark, store)
-    if versions:
-        current = versions[-1]
-        counts = spark.read.parquet(f"{store}/counts/version={current}")
-        merged = spark.read.parquet(f"{store}/shards/version={current}")
-    else:
-        current = -1
-        counts = None
-        merged = spark.createDataFrame([], "shard string")
-    fresh = lines.join(merged, "shard", "left_anti")
-    new_shards = fresh.select("shard").distinct()
-    if new_shards.isEmpty():
-        return current
-    delta = bg.count_bigrams(bg.expand_bigrams(originals(extended_rows(parse_lines(fresh)), lang), with_pos=False))
-    total = delta if counts is None else counts.unionByName(delta).groupBy("w1", "w2").agg(F.sum("n").alias("n"))
-    version = current + 1
-    total.select("w1", "w2", F.col("n").cast("bigint").alias("n")).write.mode("overwrite").parquet(
-        f"{store}/counts/version={version}"
-    )
-    merged.unionByName(new_shards).write.mode("overwrite").parquet(f"{store}/shards/version={version}")
-    return version
+    names = _new_shards(lines, runs.read_runs(spark, store, _COUNTS).where("shard IS NOT NULL"))
+    if names:
+        fresh = lines.where(F.col("shard").isin(names))
+        counts = bg.count_bigrams(bg.expand_bigrams(originals(extended_rows(parse_lines(fresh)), lang), with_pos=False))
+        counts = counts.select(F.lit(None).cast("string").alias("shard"), "w1", "w2", "n")
+        read = spark.createDataFrame([(name, None, None, None) for name in names], _COUNTS)
+        runs.write_run(counts.unionByName(read), store, runs.next_step(spark, store), _added)
+    return len(names)
 
 
 def summarise_new_shards(spark: SparkSession, lines: DataFrame, store: str) -> int:
     """Store a sketch of each language's authors for every shard of ``lines`` that has none yet.
 
-    A run writes one new folder, ``shards/version=<n>``, which counts once it is complete.  Shards
-    without any valid tweet are recorded too.  Returns the number of shards read: a filter on their
-    names reaches the scan.
+    Shards without any valid tweet are recorded too.  Returns the number of shards read.
     """
-    known = _summaries(spark, store).select("shard").distinct()
-    names = [row.shard for row in lines.select("shard").distinct().join(known, "shard", "left_anti").collect()]
+    names = _new_shards(lines, runs.read_runs(spark, store, _SUMMARY))
     if names:
         fresh = lines.where(F.col("shard").isin(names))
         authors = extended_rows(parse_lines(fresh), keep=["shard"]).groupBy("shard", "language")
         sketches = authors.agg(F.hll_sketch_agg("user_id", F.lit(SKETCH_SIZE)).alias("authors"))
         read = spark.createDataFrame([(name, None, None) for name in names], _SUMMARY)
-        version = max(_complete_versions(spark, store), default=-1) + 1
-        sketches.unionByName(read).write.mode("overwrite").parquet(f"{store}/shards/version={version}")
+        runs.write_run(sketches.unionByName(read), store, runs.next_step(spark, store), lambda rows: rows)
     return len(names)
 
 
-def _summaries(spark: SparkSession, store: str) -> DataFrame:
-    paths = [f"{store}/shards/version={version}" for version in _complete_versions(spark, store)]
-    return spark.read.schema(_SUMMARY).parquet(*paths) if paths else spark.createDataFrame([], _SUMMARY)
-
-
 def audience_growth(spark: SparkSession, store: str) -> DataFrame:
     """``(shard, language, authors_estimate)``: authors up to and with each shard, in the order of shard names.
 
@@ -105,4 +74,4 @@ def audience_growth(spark: SparkSession, store: str) -> DataFrame:
     """
     upto = Window.partitionBy("language").orderBy("shard")
     together = F.hll_union_agg("authors").over(upto)
-    return _summaries(spark, store).where("language IS NOT NULL").select("shard", "language", F.hll_sketch_estimate(together).alias("authors_estimate"))
+    return runs.read_runs(spark, store, _SUMMARY).where("language IS NOT NULL").select("shard", "language", F.hll_sketch_estimate(together).alias("authors_estimate"))

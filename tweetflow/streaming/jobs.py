@@ -12,14 +12,15 @@ Every job keeps its progress in a checkpoint folder and survives restarts:
 * running aggregates keep their state in Spark's state store and write the rows that
   changed in a batch to ``<output>/batch_id=<n>``; a replayed batch overwrites its own
   folder, and :func:`read_latest` reads the newest value of every key;
-* the archive upsert writes a new version of the archive per batch,
-  ``<output>/version=<n>``, computed from the previous version and the batch.
+* the archive upsert stores the tweets of each batch beside the archive and merges them when
+  it is read (:mod:`tweetflow.sources.runs`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tweetflow.functions.export import export_json
@@ -27,9 +28,13 @@ from tweetflow.operators import bigrams as bg
 from tweetflow.operators import ingest
 from tweetflow.operators.filters import in_language, originals
 from tweetflow.operators.tables import latest_rows
-from tweetflow.schema import ARCHIVE_COLUMNS, BASIC_EXPORT_KEYS, EXTENDED_COLUMNS, LINES_SCHEMA
+from tweetflow.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, BASIC_EXPORT_KEYS, EXTENDED_COLUMNS, LINES_SCHEMA
+from tweetflow.sources import runs
 from tweetflow.sources.archive import read_written
 
+# An archive row and the batch that wrote it.
+_STORED = T.StructType([*ARCHIVE_SCHEMA, T.StructField("step", T.LongType())])
+
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A stream of raw lines from shard files arriving in ``landing_dir``."""
@@ -224,52 +229,40 @@ def hourly_counts_stream(
 # --------------------------------------------------------------------------- upsert
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+def _newest(rows: DataFrame) -> DataFrame:
+    """Per tweet id, the row of the last step that wrote it."""
+    payload = [c for c in ARCHIVE_COLUMNS if c != "tweet_id"]
+    last = rows.groupBy("tweet_id").agg(F.max_by(F.struct(*payload, "step"), "step").alias("r"))
+    return last.select("tweet_id", "r.*").select(*ARCHIVE_COLUMNS, "step")
+
+
+def read_upserted(spark: SparkSession, store: str) -> DataFrame:
+    """The current row of every tweet id in an archive kept by :func:`upsert_stream`."""
+    return _newest(runs.read_runs(spark, store, _STORED)).drop("step")
 
 
-def read_archive_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
-    """One committed version of an upserted archive (the newest by default)."""
-    versions = _versions(spark, root)
-    chosen = versions[-1] if version is None else version
-    return spark.read.parquet(f"{root}/version={chosen}")
+def compact_upserted(spark: SparkSession, store: str) -> None:
+    """Write the whole archive as one run, which later reads need not merge."""
+    runs.merge_runs(spark, store, runs.live_runs(spark, store), _STORED, _newest)
 
 
-def upsert_stream(lines: DataFrame, initial_archive: DataFrame, output_dir: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Upsert every batch of valid tweets into the archive, one new version per batch.
+def upsert_stream(lines: DataFrame, initial_archive: DataFrame, store: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Upsert every batch of valid tweets into the archive; a batch writes its own tweets only.
 
     Within a batch the last line of an id (by shard, then line) wins; the batch's rows get
-    ``ingested_at`` = the time the batch is written, later than anything stored, so they
-    replace the stored rows of their ids.  A replayed batch rebuilds its own version from
-    the version before it.  The first version, -1, is the cleaned starting archive.
+    ``ingested_at`` = the time the batch is written, and replace the stored rows of their ids.
+    A replayed batch replaces itself.  The archive starts as the cleaned ``initial_archive``.
     """
-    spark = lines.sparkSession
-    if not _versions(spark, output_dir):
-        latest_rows(initial_archive).select(*ARCHIVE_COLUMNS).write.mode("overwrite").parquet(f"{output_dir}/version=-1")
+    if not runs.live_runs(lines.sparkSession, store):
+        start = latest_rows(initial_archive).select(*ARCHIVE_COLUMNS, F.lit(runs.START).cast("bigint").alias("step"))
+        runs.write_run(start, store, runs.START, _newest)
     tweets = ingest.extended_rows(ingest.parse_lines(lines), keep=["shard", "line_no"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        base = read_archive_version(spark, output_dir, max(v for v in _versions(spark, output_dir) if v < batch_id))
-        last = batch.groupBy("tweet_id").agg(
-            F.max_by(F.struct(*[c for c in EXTENDED_COLUMNS if c != "tweet_id"]), F.struct("shard", "line_no")).alias("r")
-        )
-        fresh = last.select(
-            "tweet_id", *[F.col("r")[c].alias(c) for c in EXTENDED_COLUMNS if c != "tweet_id"]
-        ).withColumn("ingested_at", F.current_timestamp())
-        merged = base.select(*ARCHIVE_COLUMNS).join(fresh.select("tweet_id"), "tweet_id", "left_anti").unionByName(
-            fresh.select(*ARCHIVE_COLUMNS)
-        )
-        merged.write.mode("overwrite").parquet(f"{output_dir}/version={batch_id}")
+        others = [c for c in EXTENDED_COLUMNS if c != "tweet_id"]
+        last = batch.groupBy("tweet_id").agg(F.max_by(F.struct(*others), F.struct("shard", "line_no")).alias("r"))
+        fresh = last.select("tweet_id", "r.*").select(*EXTENDED_COLUMNS, F.current_timestamp().alias("ingested_at"), F.lit(batch_id).cast("bigint").alias("step"))
+        runs.write_run(fresh, store, batch_id, _newest)
 
     writer = tweets.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, trigger)
