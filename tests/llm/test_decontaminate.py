@@ -8,7 +8,7 @@ import re
 import pytest
 from corpus_texts import prose, tables
 
-from tweetflow.llm.decontaminate import benchmark_hits
+from tweetflow.llm.decontaminate import _by_items, benchmark_hits
 
 
 def words_of(text):
@@ -63,3 +63,15 @@ def test_empty_tables(spark, docs):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert not benchmark_hits(docs, none).where("contaminated").count()
     assert benchmark_hits(docs.limit(0), none).count() == 0
+
+
+def test_passages_that_many_items_share_list_them_once(spark):
+    shared = prose(900, 30)
+    items = [(i, f"{shared} {prose(1000 + i, 12)}") for i in range(1000)]
+    texts = [shared, f"so {shared} it is", items[5][1], prose(901, 30)]
+    frame = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = benchmark_hits(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), frame).collect()
+    assert [tuple(r)[1:] for r in sorted(rows)] == slow_hits(texts, items)
+    passages = [(i, " ".join(words_of(t)[at : at + 10]).encode()) for i, t in items for at in range(21)]
+    _, members = _by_items(spark.createDataFrame(passages, "item_id bigint, digest binary"))
+    assert members.count() == 1000  # not once for each of the 21 shared passages

@@ -93,6 +93,25 @@ def _flat(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([*parts, np.zeros(0, dtype=np.int64)]).astype(np.int64)
 
 
+def _by_items(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Passages by the set of items that they occur in: ``(digest, items_key)`` and ``(items_key, item_id)``.
+
+    However many passages a thousand items share, the thousand are listed once.
+    """
+    passages = stored(items.where("digest IS NOT NULL").select("item_id", "digest").distinct(), "items")
+    hashes = [F.hex(F.bit_xor(F.xxhash64("item_id", F.lit(seed)))) for seed in (1, 2)]
+    keyed = stored(passages.groupBy("digest").agg(F.concat_ws(":", F.count("*"), *hashes).alias("items_key")), "keys")
+    one = keyed.groupBy("items_key").agg(F.min("digest").alias("digest"))
+    return keyed, passages.join(one, "digest").select("items_key", "item_id")
+
+
+def _item_lists(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """Per distinct ``keys`` of ``hits``, the items behind them: ``keys``, ``n_items`` and ``items_sha256``."""
+    keys = hits.select("keys").distinct().select("keys", F.explode("keys").alias("items_key"))
+    found = keys.join(members, "items_key").groupBy("keys").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    return found.select("keys", F.size("items").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"))
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document, the words that lie in passages of ``benchmark`` (``item_id``, ``text``).
 
@@ -107,7 +126,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     schema = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, digest binary, length int, gram bigint"
     items = stored(benchmark.select("item_id", "text").mapInArrow(_item_windows, schema), "passages")
-    passages = items.where("digest IS NOT NULL").select("item_id", "digest").distinct()
+    passages, members = _by_items(items)
     short = [r["length"] for r in items.where(f"length < {WINDOW}").select("length").distinct().collect()]
     table = docs.sparkSession.sparkContext.broadcast(_bit_table(items.where(f"length IS NULL OR length < {WINDOW}")))
 
@@ -147,14 +166,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Words covered by windows sorted by start: each adds what lies beyond the furthest end so far.
     union = """aggregate(array_sort(spans), named_struct('n', 0L, 'upto', 0), (s, x) -> named_struct(
         'n', s.n + greatest(0, x.start + x.length - greatest(x.start, s.upto)), 'upto', greatest(s.upto, x.start + x.length))).n"""
-    hits = matched.groupBy("row").agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set(F.col("item_id").cast("string")).alias("items"))
-    hits = hits.select("row", F.expr(union).alias("n_hit"), F.array_sort("items").alias("items"))
-    items = F.coalesce("items", F.array().cast("array<string>"))
+    hits = matched.groupBy("row").agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.array_sort(F.collect_set("items_key")).alias("keys"))
+    hits = stored(hits.select("row", F.expr(union).alias("n_hit"), "keys"), "hits")
+    hits = hits.join(_item_lists(hits, members), "keys", "left")
     return scanned.select("row", "doc_id", "n_words").join(hits, "row", "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
-        F.size(items).cast("bigint").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"),
         F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated"),
     )

@@ -24,8 +24,16 @@ BASE = {
 _CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
 
-# Least window entropy, in bits per character, by class of characters.
-ENTROPY_LIMITS = {"hex": 2.9, "letters": 4.1, "mixed": 3.6}
+# Least window entropy, in bits per character, by class of characters.  The limits for letters
+# find nine in ten random strings of 32 letters; few words and names of 20 letters reach them.
+ENTROPY_LIMITS = {"hex": 2.9, "digits": 3.6, "one_case": 3.64, "letters": 3.97, "joined": 4.1}
+_CLASSES = {
+    "hex": "^[0-9a-fA-F]+$",
+    "digits": "[0-9]",
+    "one_case": "^(?:[A-Za-z][a-z]+|[A-Z]+)$",
+    "letters": "^[A-Za-z]+$",
+    "joined": "",  # words with signs between them
+}
 
 # Strings that look random but are public: placeholders, checksums and ids named as such.
 ALLOWED = r"(?i)example|placeholder|x{6}|0123456789|abcdefghij|(.)\1{7}"
@@ -68,8 +76,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """
     found = located(docs, {**BASE, "entropy": _CANDIDATE})
     value = F.col("found")
-    kind = F.when(value.rlike("^[0-9a-fA-F]+$"), "hex").when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), "mixed").otherwise("letters")
-    limit = F.coalesce(*[F.when(kind == k, F.lit(v)) for k, v in ENTROPY_LIMITS.items()])
+    limit = F.coalesce(*[F.when(value.rlike(pattern), F.lit(ENTROPY_LIMITS[kind])) for kind, pattern in _CLASSES.items()])
     random = value.rlike("[A-Za-z]") & ~value.rlike(ALLOWED) & ~F.col("before").rlike(ALLOWED_BEFORE)
     valid = (
         F.when(F.col("kind") == "assign", F.length(F.regexp_extract("found", _ASSIGN, 1)) >= 12)
