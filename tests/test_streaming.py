@@ -7,6 +7,7 @@ import os
 
 from tweetflow.operators import ingest
 from tweetflow.operators import bigrams as bg
+from tweetflow.streaming import event_time
 from tweetflow.streaming import jobs as sj
 
 
@@ -97,3 +98,22 @@ def test_language_filter_stream_appends_json_lines(spark, out_dir):
     texts = sorted(json.loads(r.value)["text"] for r in spark.read.text(output).collect())
     assert texts == sorted(["de la casa", "la casa de", "de la casa", "de la casa", "casa de la"])
 
+
+def test_a_shard_of_several_files_is_one_batch(spark, out_dir):
+    for index in range(3):
+        _stage(spark, f"{out_dir}/landing", index)
+    lines = sj.read_landing(spark, f"{out_dir}/landing", max_files_per_trigger=None)
+    sj.language_counts_stream(lines, f"{out_dir}/output", f"{out_dir}/checkpoint").awaitTermination()
+    assert [name for name in os.listdir(f"{out_dir}/output") if name.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_retweet_delays_parse_lines_once(spark, out_dir, capsys):
+    _stage(spark, f"{out_dir}/landing", 0)
+    lines = sj.read_landing(spark, f"{out_dir}/landing")
+    query = event_time.retweet_delay_stream(lines, f"{out_dir}/output", f"{out_dir}/checkpoint")
+    query.awaitTermination()
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ReusedExchange") == 1  # the ids and times of both sides
+    assert [tuple(r) for r in spark.read.parquet(f"{out_dir}/output").collect()] == [(1003, 1001, 1_905_357_780_000, 120_000)]

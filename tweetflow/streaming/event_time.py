@@ -17,10 +17,13 @@ from tweetflow.operators.ingest import extended_rows, parse_lines
 from tweetflow.schema import EXTENDED_COLUMNS
 
 
-def _timed(lines: DataFrame) -> DataFrame:
-    """Valid tweets with their ``time``; impossible times, which would end all waiting, are left out."""
-    valid = extended_rows(parse_lines(lines)).where(F.col("timestamp_ms").between(*TIMESTAMP_RANGE_MS))
-    return valid.withColumn("time", F.timestamp_millis("timestamp_ms"))
+def _possible(lines: DataFrame) -> DataFrame:
+    """Valid tweets without those of impossible times, which would end all waiting."""
+    return extended_rows(parse_lines(lines)).where(F.col("timestamp_ms").between(*TIMESTAMP_RANGE_MS))
+
+
+def _timed(tweets: DataFrame) -> DataFrame:
+    return tweets.withColumn("time", F.timestamp_millis("timestamp_ms"))
 
 
 def _append(rows: DataFrame, output_dir: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -34,7 +37,7 @@ def distinct_tweets_stream(lines: DataFrame, output_dir: str, checkpoint: str, l
     An id is remembered for ``lateness`` after its tweet's time, so rows with one id are at least
     that far apart in time.  A tweet whose every delivery is late may be missing.
     """
-    first = _timed(lines).withWatermark("time", lateness).dropDuplicatesWithinWatermark(["tweet_id"])
+    first = _timed(_possible(lines)).withWatermark("time", lateness).dropDuplicatesWithinWatermark(["tweet_id"])
     return _append(first.select(*EXTENDED_COLUMNS), output_dir, checkpoint, trigger)
 
 
@@ -46,7 +49,10 @@ def retweet_delay_stream(
     Either may arrive first.  Repeated lines add nothing: each side drops them before the join.
     Retweets wait for as long as their tweet can still arrive on time, tweets for ``longest`` more.
     """
-    tweets = _timed(lines).withWatermark("time", lateness)
+    # Both sides read the same shuffled ids and times, so lines are parsed once.  The one-row inline
+    # keeps the filter of one side out of what they share.
+    shared = _possible(lines).select("tweet_id", "retweeted_tweet_id", "timestamp_ms", "is_retweet").repartition("tweet_id")
+    tweets = _timed(shared.select(F.inline(F.array(F.struct(*shared.columns))))).withWatermark("time", lateness)
     retweets = tweets.where("is_retweet").select(
         F.col("tweet_id").alias("retweet_id"), F.col("retweeted_tweet_id").alias("target"), F.col("timestamp_ms").alias("retweeted_at_ms"), F.col("time").alias("retweeted_at")
     )

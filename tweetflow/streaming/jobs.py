@@ -3,7 +3,9 @@
 The stream source is a landing folder into which collectors drop archive shards, one
 Parquet file ``(shard, line_no, value)`` per shard.  Files are taken oldest first, and
 ``max_files_per_trigger`` shards at a time, so with one shard per trigger a micro-batch
-is exactly one shard: a shard is either wholly processed or not at all.
+is exactly one shard: a shard is either wholly processed or not at all.  One file is often read by
+one task; a large shard can come as a folder of files instead, moved into place as a whole and read
+without that limit, so that all tasks share its lines.
 
 Every job keeps its progress in a checkpoint folder and survives restarts:
 
@@ -36,14 +38,15 @@ from tweetflow.sources.archive import read_written
 _STORED = T.StructType([*ARCHIVE_SCHEMA, T.StructField("step", T.LongType())])
 
 
-def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of raw lines from shard files arriving in ``landing_dir``."""
-    return (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing_dir)
-    )
+def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """A stream of raw lines from shard files arriving in ``landing_dir``.
+
+    With ``None`` a micro-batch takes all files that have arrived.
+    """
+    stream = spark.readStream.schema(LINES_SCHEMA).option("latestFirst", "false")
+    if max_files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(landing_dir)
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
